@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from silokit import config as C
 from silokit.functions import columns as X
-from silokit.operators import clean, series
+from silokit.operators import clean, series, throttle
 
 
 def with_device_state(df: DataFrame, key: str = C.KEY, order: Sequence[str] = C.ORDER) -> DataFrame:
@@ -84,3 +84,17 @@ def dashboard(state: DataFrame) -> DataFrame:
         "gas_value",
         F.when(X.fan_on("held_humidity", "gas_value"), "PURGING AIR").otherwise("OFF").alias("fan"),
         F.when(F.col("motion") == 1, "MOVEMENT DETECTED!").otherwise("No Motion").alias("motion"))
+
+
+def alert_cooldown(df: DataFrame, seconds: float = C.ALERT_COOLDOWN_S) -> DataFrame:
+    """Alerts actually sent: non-SAFE readings, at most one per channel per ``seconds``, all
+    alert kinds sharing one clock."""
+    state = with_device_state(df)
+    sent = throttle.rate_limit(state, F.col("status") != C.SAFE, seconds)
+    return sent.where("sent").drop("sent")
+
+
+def throttle_uploads(df: DataFrame, seconds: float = C.UPLOAD_INTERVAL_S) -> DataFrame:
+    """Readings a device uploads when it sends at most once per ``seconds``; the others are lost."""
+    held = clean.hold_last_valid(df)
+    return throttle.rate_limit(held, None, seconds).where("sent").drop("sent")

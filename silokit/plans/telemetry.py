@@ -303,3 +303,64 @@ ENCODE_UPLOAD_SQL = f"""
 SELECT channel_id, entry_id, ts, {payload_sql('temperature', 'humidity', 'gas_value', 'motion')} AS payload
 FROM ({READINGS_SQL}) r
 """
+
+
+def alert_cooldown(spark: SparkSession, base: str) -> DataFrame:
+    """Alerts sent under the shared 60-second cooldown."""
+    return alerts.alert_cooldown(read_readings(spark, base)).select("channel_id", "entry_id", "ts", "status")
+
+
+def _cooldown_sql(source: str, seconds: int, columns: str) -> str:
+    return f"""
+WITH RECURSIVE a AS (
+  SELECT *, row_number() OVER (PARTITION BY channel_id ORDER BY ts, entry_id) AS rn FROM ({source}) s),
+walk(channel_id, rn, last_sent, sent) AS (
+  SELECT channel_id, rn, ts, true FROM a WHERE rn = 1
+  UNION ALL
+  SELECT a.channel_id, a.rn,
+    CASE WHEN a.ts > w.last_sent + INTERVAL {seconds} SECOND THEN a.ts ELSE w.last_sent END,
+    a.ts > w.last_sent + INTERVAL {seconds} SECOND
+  FROM walk w JOIN a ON a.channel_id = w.channel_id AND a.rn = w.rn + 1)
+SELECT {columns} FROM walk JOIN a USING (channel_id, rn) WHERE sent
+"""
+
+
+STATUS_SQL = f"SELECT *, {STATUS_SQL_EXPR} AS status FROM ({HELD_SQL}) h"
+
+ALERT_COOLDOWN_SQL = _cooldown_sql(f"SELECT * FROM ({STATUS_SQL}) x WHERE status <> 'SAFE'", 60,
+                                   "channel_id, entry_id, ts, status")
+
+
+def alert_notifications(spark: SparkSession, base: str) -> DataFrame:
+    """Outbox of sent alerts with their notification class."""
+    sent = alerts.alert_cooldown(read_readings(spark, base))
+    return sent.select("channel_id", "entry_id", "ts", "status", "notice")
+
+
+ALERT_NOTIFICATIONS_SQL = _cooldown_sql(
+    f"SELECT * FROM ({STATUS_SQL}) x WHERE status <> 'SAFE'", 60,
+    "channel_id, entry_id, ts, status, CASE status WHEN 'SPOILAGE ALERT!' THEN 'CRITICAL' "
+    "WHEN 'HIGH HUMIDITY ALERT!' THEN 'CLIMATE' ELSE 'SECURITY' END AS notice")
+
+
+def throttle_uploads(spark: SparkSession, base: str) -> DataFrame:
+    """Readings uploaded under the 20-second upload throttle."""
+    return alerts.throttle_uploads(read_readings(spark, base)).select(
+        "channel_id", "entry_id", "ts", "held_temperature", "held_humidity", "gas_value", "motion")
+
+
+THROTTLE_UPLOADS_SQL = _cooldown_sql(
+    HELD_SQL, 20, "channel_id, entry_id, ts, held_temperature, held_humidity, gas_value, motion")
+
+
+def throttled_upload_records(spark: SparkSession, base: str) -> DataFrame:
+    """Outbound update records the devices send under the upload throttle."""
+    up = alerts.throttle_uploads(read_readings(spark, base))
+    return up.select("channel_id", "entry_id", "ts",
+                     X.upload_payload("held_temperature", "held_humidity", "gas_value", "motion")
+                     .alias("payload"))
+
+
+THROTTLED_UPLOAD_RECORDS_SQL = _cooldown_sql(
+    HELD_SQL, 20,
+    f"channel_id, entry_id, ts, {payload_sql('held_temperature', 'held_humidity', 'gas_value', 'motion')} AS payload")
