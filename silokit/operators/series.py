@@ -154,5 +154,20 @@ def block_window(key: str = C.KEY, pos: str = "pos") -> Window:
     return Window.partitionBy(key, BLK).orderBy(pos)
 
 
-def drop_halo(df: DataFrame) -> DataFrame:
-    return df.where(~F.col(HALO)).drop(HALO, BLK)
+def drop_halo(df: DataFrame, keep_block: bool = False) -> DataFrame:
+    out = df.where(~F.col(HALO)).drop(HALO)
+    return out if keep_block else out.drop(BLK)
+
+
+def join_per_key(df: DataFrame, per_key: DataFrame, key: str = C.KEY, count: str = "n",
+                 rows: int | None = None) -> DataFrame:
+    """Attach a one-row-per-channel table to rows that carry ``_blk``.
+
+    The per-channel row is repeated once per block of the channel (``count`` rows make
+    ``ceil(count / blockRows)`` blocks) and joined on ``(channel, block)``, so a long channel is
+    spread over as many join tasks as it has blocks instead of landing in one.
+    """
+    size = _rows(df, BLOCK_ROWS_CONF, rows)
+    last_block = F.floor((F.col(count) - 1) / size).cast("long")
+    spread = per_key.withColumn(BLK, F.explode(F.sequence(F.lit(0).cast("long"), last_block)))
+    return df.join(spread, [key, BLK])
