@@ -38,6 +38,13 @@ BLOCK_ROWS_CONF = "silokit.series.blockRows"
 DEFAULT_ROWS = 1 << 20
 
 
+Key = str | Sequence[str]
+
+
+def keys_of(key: Key) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
+
+
 def _rows(df: DataFrame, conf_key: str, rows: int | None) -> int:
     if rows:
         return int(rows)
@@ -45,7 +52,7 @@ def _rows(df: DataFrame, conf_key: str, rows: int | None) -> int:
     return int(value) if value else DEFAULT_ROWS
 
 
-def segment(df: DataFrame, key: str = C.KEY, ts: str = "ts", rows: int | None = None) -> DataFrame:
+def segment(df: DataFrame, key: Key = C.KEY, ts: str = "ts", rows: int | None = None) -> DataFrame:
     """Add ``_seg``: 0 for channels of at most ``rows`` rows, else a time-slice number.
 
     The per-channel widths come from an aggregate with partial (map-side) aggregation, so even
@@ -55,82 +62,86 @@ def segment(df: DataFrame, key: str = C.KEY, ts: str = "ts", rows: int | None =
     if SEG in df.columns:
         return df
     rows = _rows(df, SEGMENT_ROWS_CONF, rows)
+    ks = keys_of(key)
     us = F.unix_micros(F.col(ts))
-    widths = (df.groupBy(key)
+    widths = (df.groupBy(*ks)
               .agg(F.count(F.lit(1)).alias("_cnt"), F.min(us).alias("_t0"), F.max(us).alias("_t1"))
               .where(F.col("_cnt") > rows)
-              .select(key, "_t0",
+              .select(*ks, "_t0",
                       ((F.col("_t1") - F.col("_t0")).cast("double") * rows / F.col("_cnt"))
                       .cast("long").alias("_w")))
-    out = df.join(F.broadcast(widths), key, "left")
+    out = df.join(F.broadcast(widths), ks, "left")
     seg = F.coalesce(F.floor((us - F.col("_t0")) / (F.col("_w") + 1)), F.lit(0)).cast("long")
     return out.withColumn(SEG, seg).drop("_t0", "_w")
 
 
-def with_position(df: DataFrame, key: str = C.KEY, order: Sequence[str] = C.ORDER,
+def with_position(df: DataFrame, key: Key = C.KEY, order: Sequence[str] = C.ORDER,
                   pos: str = "pos", count: str = "n", rows: int | None = None) -> DataFrame:
     """Add ``pos`` (0-based place of the row in its channel's order) and ``n`` (channel length).
 
     ``order`` must be unique within a channel; ``(ts, entry_id)`` is.
     """
-    seg = segment(df, key, order[0], rows)
-    sizes = seg.groupBy(key, SEG).agg(F.count(F.lit(1)).alias("_c"))
-    before = Window.partitionBy(key).orderBy(SEG).rowsBetween(Window.unboundedPreceding, 0)
-    offsets = sizes.select(key, SEG,
+    ks = keys_of(key)
+    seg = segment(df, ks, order[0], rows)
+    sizes = seg.groupBy(*ks, SEG).agg(F.count(F.lit(1)).alias("_c"))
+    before = Window.partitionBy(*ks).orderBy(SEG).rowsBetween(Window.unboundedPreceding, 0)
+    offsets = sizes.select(*ks, SEG,
                            (F.sum("_c").over(before) - F.col("_c")).alias("_off"),
-                           F.sum("_c").over(Window.partitionBy(key)).alias(count))
-    within = Window.partitionBy(key, SEG).orderBy(*order)
+                           F.sum("_c").over(Window.partitionBy(*ks)).alias(count))
+    within = Window.partitionBy(*ks, SEG).orderBy(*order)
     local = seg.withColumn("_rn", F.row_number().over(within))
-    out = local.join(offsets, [key, SEG])
+    out = local.join(offsets, [*ks, SEG])
     return out.withColumn(pos, F.col("_off") + F.col("_rn") - 1).drop("_off", "_rn")
 
 
-def last_valid(df: DataFrame, values: Mapping[str, Column | str], key: str = C.KEY,
+def last_valid(df: DataFrame, values: Mapping[str, Column | str], key: Key = C.KEY,
                order: Sequence[str] = C.ORDER, reverse: bool = False,
                rows: int | None = None) -> DataFrame:
     """For each ``name: expression``, add ``name`` = the expression's latest non-null value at or
     before the row in channel order (the earliest at or after it when ``reverse``)."""
-    seg = segment(df, key, order[0], rows)
+    ks = keys_of(key)
+    seg = segment(df, ks, order[0], rows)
     keep = [c for c in seg.columns]
     tmp = seg.select("*", *[(F.col(v) if isinstance(v, str) else v).alias(f"_v_{n}")
                             for n, v in values.items()])
     ordering = [F.col(c).desc() for c in order] if reverse else [F.col(c) for c in order]
-    w = Window.partitionBy(key, SEG).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, 0)
+    w = Window.partitionBy(*ks, SEG).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, 0)
     local = tmp.select("*", *[F.last(f"_v_{n}", True).over(w).alias(f"_l_{n}") for n in values])
     pick = F.min_by if reverse else F.max_by
     order_key = F.struct(*order)
-    summary = tmp.groupBy(key, SEG).agg(*[
+    summary = tmp.groupBy(*ks, SEG).agg(*[
         pick(F.col(f"_v_{n}"), F.when(F.col(f"_v_{n}").isNotNull(), order_key)).alias(f"_s_{n}")
         for n in values])
     seg_order = F.col(SEG).desc() if reverse else F.col(SEG)
-    earlier = Window.partitionBy(key).orderBy(seg_order).rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.select(key, SEG, *[F.last(f"_s_{n}", True).over(earlier).alias(f"_c_{n}")
+    earlier = Window.partitionBy(*ks).orderBy(seg_order).rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select(*ks, SEG, *[F.last(f"_s_{n}", True).over(earlier).alias(f"_c_{n}")
                                        for n in values])
-    out = local.join(carry, [key, SEG], "left")
+    out = local.join(carry, [*ks, SEG], "left")
     return out.select(*[c for c in keep if c not in values],
                       *[F.coalesce(f"_l_{n}", f"_c_{n}").alias(n) for n in values])
 
 
-def running_sum(df: DataFrame, values: Mapping[str, Column | str], key: str = C.KEY,
+def running_sum(df: DataFrame, values: Mapping[str, Column | str], key: Key = C.KEY,
                 order: Sequence[str] = C.ORDER, rows: int | None = None) -> DataFrame:
     """For each ``name: expression``, add the running total up to and including the row."""
-    seg = segment(df, key, order[0], rows)
+    ks = keys_of(key)
+    seg = segment(df, ks, order[0], rows)
     keep = list(seg.columns)
     tmp = seg.select("*", *[(F.col(v) if isinstance(v, str) else v).alias(f"_v_{n}")
                             for n, v in values.items()])
-    w = Window.partitionBy(key, SEG).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    w = Window.partitionBy(*ks, SEG).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = tmp.select("*", *[F.sum(f"_v_{n}").over(w).alias(f"_l_{n}") for n in values])
-    summary = tmp.groupBy(key, SEG).agg(*[F.sum(f"_v_{n}").alias(f"_s_{n}") for n in values])
-    earlier = Window.partitionBy(key).orderBy(SEG).rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.select(key, SEG, *[F.sum(f"_s_{n}").over(earlier).alias(f"_c_{n}")
+    summary = tmp.groupBy(*ks, SEG).agg(*[F.sum(f"_v_{n}").alias(f"_s_{n}") for n in values])
+    earlier = Window.partitionBy(*ks).orderBy(SEG).rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select(*ks, SEG, *[F.sum(f"_s_{n}").over(earlier).alias(f"_c_{n}")
                                        for n in values])
-    out = local.join(carry, [key, SEG], "left")
+    out = local.join(carry, [*ks, SEG], "left")
     return out.select(*[c for c in keep if c not in values],
                       *[(F.coalesce(F.col(f"_l_{n}"), F.lit(0)) + F.coalesce(F.col(f"_c_{n}"), F.lit(0)))
                         .alias(n) for n in values])
 
 
-def with_blocks(df: DataFrame, halo: int, pos: str = "pos", count: str = "n",
+def with_blocks(df: DataFrame, halo: int, pos: str = "pos", count: str | None = "n",
                 rows: int | None = None) -> DataFrame:
     """Add ``_blk`` (``pos`` div block size) and ``_halo``; rows in the last ``halo`` places of a
     block are repeated as halo rows of the next block. Drop halo rows after the window work."""
@@ -143,15 +154,17 @@ def with_blocks(df: DataFrame, halo: int, pos: str = "pos", count: str = "n",
     if halo <= 0:
         return df.withColumn(BLK, blk).withColumn(HALO, F.lit(False))
     nxt = F.struct((blk + 1).alias(BLK), F.lit(True).alias(HALO))
-    repeat = (p - blk * size >= size - halo) & ((blk + 1) * size < F.col(count))
+    repeat = p - blk * size >= size - halo
+    if count is not None:
+        repeat = repeat & ((blk + 1) * size < F.col(count))
     targets = F.when(repeat, F.array(own, nxt)).otherwise(F.array(own))
     return (df.withColumn("_t", F.explode(targets))
             .withColumn(BLK, F.col("_t." + BLK)).withColumn(HALO, F.col("_t." + HALO)).drop("_t"))
 
 
-def block_window(key: str = C.KEY, pos: str = "pos") -> Window:
+def block_window(key: Key = C.KEY, pos: str = "pos") -> Window:
     """Window over a block in position order; use with frames of at most ``halo`` preceding rows."""
-    return Window.partitionBy(key, BLK).orderBy(pos)
+    return Window.partitionBy(*keys_of(key), BLK).orderBy(pos)
 
 
 def drop_halo(df: DataFrame, keep_block: bool = False) -> DataFrame:
@@ -159,7 +172,7 @@ def drop_halo(df: DataFrame, keep_block: bool = False) -> DataFrame:
     return out if keep_block else out.drop(BLK)
 
 
-def join_per_key(df: DataFrame, per_key: DataFrame, key: str = C.KEY, count: str = "n",
+def join_per_key(df: DataFrame, per_key: DataFrame, key: Key = C.KEY, count: str = "n",
                  rows: int | None = None) -> DataFrame:
     """Attach a one-row-per-channel table to rows that carry ``_blk``.
 
@@ -170,4 +183,15 @@ def join_per_key(df: DataFrame, per_key: DataFrame, key: str = C.KEY, count: str
     size = _rows(df, BLOCK_ROWS_CONF, rows)
     last_block = F.floor((F.col(count) - 1) / size).cast("long")
     spread = per_key.withColumn(BLK, F.explode(F.sequence(F.lit(0).cast("long"), last_block)))
-    return df.join(spread, [key, BLK])
+    return df.join(spread, [*keys_of(key), BLK])
+
+
+def join_per_slice(df: DataFrame, per_key: DataFrame, key: Key = C.KEY) -> DataFrame:
+    """Attach a one-row-per-channel table to rows that carry ``_seg``.
+
+    The per-channel row is repeated for each slice of the channel and joined on
+    ``(channel, slice)``, so the rows of a long channel stay spread over its slices.
+    """
+    ks = keys_of(key)
+    slices = df.select(*ks, SEG).distinct()
+    return df.join(slices.join(per_key, ks), [*ks, SEG])
