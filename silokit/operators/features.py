@@ -87,6 +87,32 @@ def anomaly_features(df: DataFrame, sensors: Sequence[str] = C.SENSORS, key: str
     return series.drop_halo(rolled, keep_block=keep_block)
 
 
+def scaler_stats(features: DataFrame, cols: Sequence[str] = FEATURES, key: str = C.KEY) -> DataFrame:
+    """Per channel: row count ``_n``, mean ``_mu_<c>`` and population std ``_sd_<c>`` of each column."""
+    return features.groupBy(key).agg(
+        F.count(F.lit(1)).alias("_n"),
+        *[F.avg(c).alias(f"_mu_{c}") for c in cols], *[F.stddev_pop(c).alias(f"_sd_{c}") for c in cols])
+
+
+def apply_scaler(features: DataFrame, stats: DataFrame, sizes: DataFrame, cols: Sequence[str] = FEATURES,
+                 key: str = C.KEY, suffix: str = "_z") -> DataFrame:
+    """``(f - mean) / std`` per channel with saved statistics, 0 where the std is 0.
+
+    ``features`` carry ``_blk``; ``sizes`` gives each channel's row count ``n`` in ``features``
+    so that the statistics are joined block by block. Channels without statistics drop out."""
+    per_key = stats.drop("_n").join(sizes.select(key, F.col("n").alias("_cnt")), key)
+    joined = series.join_per_key(features, per_key, key, count="_cnt")
+    zs = [F.when(F.col(f"_sd_{c}") > 0, (F.col(c) - F.col(f"_mu_{c}")) / F.col(f"_sd_{c}"))
+          .otherwise(F.lit(0.0)).alias(f"{c}{suffix}") for c in cols]
+    drop = {"_cnt", *[f"_mu_{c}" for c in cols], *[f"_sd_{c}" for c in cols]}
+    return joined.select(*[c for c in joined.columns if c not in drop], *zs)
+
+
+def complete_sizes(df: DataFrame, sensors: Sequence[str] = C.SENSORS, key: str = C.KEY) -> DataFrame:
+    """Number of complete readings ``n`` per channel."""
+    return clean.drop_incomplete(df, sensors).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+
+
 def standard_scale(features: DataFrame, cols: Sequence[str] = FEATURES, key: str = C.KEY,
                    suffix: str = "_z") -> DataFrame:
     """Z-score each column within its channel with the population std; 0 where the std is 0.
@@ -94,10 +120,7 @@ def standard_scale(features: DataFrame, cols: Sequence[str] = FEATURES, key: str
     ``features`` must carry ``_blk`` (``anomaly_features(keep_block=True)``) so that the
     per-channel statistics are joined block by block.
     """
-    stats = features.groupBy(key).agg(
-        F.count(F.lit(1)).alias("_cnt"),
-        *[F.avg(c).alias(f"_mu_{c}") for c in cols], *[F.stddev_pop(c).alias(f"_sd_{c}") for c in cols])
-    stats = stats.withColumnRenamed("_cnt", "_n")
+    stats = scaler_stats(features, cols, key)
     joined = series.join_per_key(features, stats, key, count="_n")
     zs = [F.when(F.col(f"_sd_{c}") > 0, (F.col(c) - F.col(f"_mu_{c}")) / F.col(f"_sd_{c}"))
           .otherwise(F.lit(0.0)).alias(f"{c}{suffix}") for c in cols]

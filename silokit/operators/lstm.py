@@ -1,0 +1,338 @@
+"""Per-channel sequence models: a two-layer LSTM (Hochreiter and Schmidhuber, 1997) trained with
+Adam (Kingma and Ba, 2015) on mean squared error, in NumPy.
+
+Architecture: LSTM(64) over the 72-step look-back, dropout 0.2, LSTM(32) keeping its last state,
+dropout 0.2, dense 16 with ReLU, dense 2 (temperature and humidity, min-max scaled). Training
+shuffles the training examples every epoch, uses batches of 32, evaluates the test examples after
+each epoch and stops after ``patience`` epochs without a lower test loss, keeping the best
+weights.
+
+Spark sends each channel's scaled model rows (two numbers per row, not the 72-step windows) to
+one pandas task, which builds the windows locally with a strided view.
+"""
+
+from __future__ import annotations
+
+import json
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from silokit import config as C
+
+ROW_COLUMNS = ["channel_id", "entry_id", "ts", "pos", "n", "temperature", "humidity",
+               "temperature_scaled", "humidity_scaled", "_min_temperature", "_max_temperature",
+               "_min_humidity", "_max_humidity"]
+
+MODEL_SCHEMA = T.StructType([
+    T.StructField("channel_id", T.LongType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("n_train", T.IntegerType()),
+    T.StructField("n_test", T.IntegerType()),
+    T.StructField("epochs_run", T.IntegerType()),
+    T.StructField("best_epoch", T.IntegerType()),
+    T.StructField("train_loss", T.ArrayType(T.DoubleType())),
+    T.StructField("test_loss", T.ArrayType(T.DoubleType())),
+    T.StructField("shapes", T.StringType()),
+    T.StructField("weights", T.ArrayType(T.FloatType())),
+    T.StructField("min_temperature", T.DoubleType()),
+    T.StructField("max_temperature", T.DoubleType()),
+    T.StructField("min_humidity", T.DoubleType()),
+    T.StructField("max_humidity", T.DoubleType()),
+])
+
+PREDICTION_SCHEMA = T.StructType([
+    T.StructField("channel_id", T.LongType()),
+    T.StructField("entry_id", T.LongType()),
+    T.StructField("metric", T.StringType()),
+    T.StructField("ts", T.TimestampType()),
+    T.StructField("actual", T.DoubleType()),
+    T.StructField("predicted", T.DoubleType()),
+])
+
+
+def _sigmoid(x):
+    return 1.0 / (1.0 + np.exp(-x))
+
+
+class LSTMNet:
+    """LSTM(h1) -> dropout -> LSTM(h2) -> dropout -> dense(d, relu) -> dense(out)."""
+
+    def __init__(self, rng: np.random.Generator, n_in=2, h1=64, h2=32, d=16, n_out=2, dropout=0.2):
+        self.h1, self.h2, self.dropout = h1, h2, dropout
+        self.p = {
+            "W1": self._glorot(rng, n_in, 4 * h1), "U1": self._orthogonal(rng, h1, 4 * h1), "b1": self._bias(h1),
+            "W2": self._glorot(rng, h1, 4 * h2), "U2": self._orthogonal(rng, h2, 4 * h2), "b2": self._bias(h2),
+            "Wd": self._glorot(rng, h2, d), "bd": np.zeros(d, np.float32),
+            "Wo": self._glorot(rng, d, n_out), "bo": np.zeros(n_out, np.float32),
+        }
+
+    @staticmethod
+    def _glorot(rng, fan_in, fan_out):
+        lim = np.sqrt(6.0 / (fan_in + fan_out))
+        return rng.uniform(-lim, lim, size=(fan_in, fan_out)).astype(np.float32)
+
+    @staticmethod
+    def _orthogonal(rng, rows, cols):
+        """Matrix with orthonormal rows (or columns, whichever are fewer)."""
+        tall = rows >= cols
+        a = rng.normal(size=(rows, cols) if tall else (cols, rows))
+        q, r = np.linalg.qr(a)
+        q = q * np.sign(np.diag(r))
+        return (q if tall else q.T).astype(np.float32)
+
+    @staticmethod
+    def _bias(h):
+        b = np.zeros(4 * h, np.float32)
+        b[h:2 * h] = 1.0  # forget-gate bias starts at 1
+        return b
+
+    def n_weights(self) -> int:
+        return int(sum(v.size for v in self.p.values()))
+
+    # forward / backward ------------------------------------------------------------------------
+    @staticmethod
+    def _cell_forward(x_seq, W, U, b, h_size, keep_all):
+        B, steps, _ = x_seq.shape
+        xw = x_seq @ W + b                       # B x steps x 4h, input part for all steps at once
+        h = np.zeros((B, h_size), xw.dtype)
+        c = np.zeros((B, h_size), xw.dtype)
+        cache = []
+        hs = np.empty((B, steps, h_size), xw.dtype) if keep_all else None
+        for t in range(steps):
+            z = xw[:, t] + h @ U
+            i = _sigmoid(z[:, :h_size])
+            f = _sigmoid(z[:, h_size:2 * h_size])
+            g = np.tanh(z[:, 2 * h_size:3 * h_size])
+            o = _sigmoid(z[:, 3 * h_size:])
+            c_prev = c
+            c = f * c + i * g
+            tc = np.tanh(c)
+            h_prev = h
+            h = o * tc
+            cache.append((i, f, g, o, c_prev, tc, h_prev))
+            if keep_all:
+                hs[:, t] = h
+        return (hs if keep_all else h), cache
+
+    @staticmethod
+    def _cell_backward(dh_seq, dh_last, x_seq, cache, W, U, h_size):
+        """Gradients of one LSTM layer; ``dh_seq`` (B x steps x h) or ``dh_last`` (B x h)."""
+        B, steps, _ = x_seq.shape
+        dU = np.zeros_like(U)
+        dtype = np.result_type(x_seq.dtype, W.dtype)
+        dh_next = np.zeros((B, h_size), dtype) if dh_last is None else dh_last
+        dc_next = np.zeros((B, h_size), dtype)
+        dz_all = np.empty((B, steps, 4 * h_size), dtype)
+        for t in range(steps - 1, -1, -1):
+            i, f, g, o, c_prev, tc, h_prev = cache[t]
+            dh = dh_next + (dh_seq[:, t] if dh_seq is not None else 0.0)
+            do = dh * tc
+            dc = dc_next + dh * o * (1.0 - tc * tc)
+            di = dc * g
+            dg = dc * i
+            df = dc * c_prev
+            dc_next = dc * f
+            dz = np.concatenate([di * i * (1 - i), df * f * (1 - f), dg * (1 - g * g), do * o * (1 - o)], axis=1)
+            dz_all[:, t] = dz
+            dU += h_prev.T @ dz
+            dh_next = dz @ U.T
+        flat = dz_all.reshape(B * steps, -1)
+        dW = x_seq.reshape(B * steps, -1).T @ flat
+        db = flat.sum(axis=0)
+        dx = (flat @ W.T).reshape(x_seq.shape)
+        return dx, dW, dU, db
+
+    def forward(self, x, rng=None):
+        p = self.p
+        train = rng is not None
+        h1, c1 = self._cell_forward(x, p["W1"], p["U1"], p["b1"], self.h1, True)
+        m1 = (rng.random(h1.shape) >= self.dropout).astype(np.float32) / (1 - self.dropout) if train else None
+        h1d = h1 * m1 if train else h1
+        h2, c2 = self._cell_forward(h1d, p["W2"], p["U2"], p["b2"], self.h2, False)
+        m2 = (rng.random(h2.shape) >= self.dropout).astype(np.float32) / (1 - self.dropout) if train else None
+        h2d = h2 * m2 if train else h2
+        a = h2d @ p["Wd"] + p["bd"]
+        r = np.maximum(a, 0)
+        y = r @ p["Wo"] + p["bo"]
+        return y, (x, h1, c1, m1, h1d, h2, c2, m2, h2d, a, r)
+
+    def backward(self, dy, cache):
+        p = self.p
+        x, h1, c1, m1, h1d, h2, c2, m2, h2d, a, r = cache
+        g = {"Wo": r.T @ dy, "bo": dy.sum(axis=0)}
+        dr = dy @ p["Wo"].T
+        da = dr * (a > 0)
+        g["Wd"], g["bd"] = h2d.T @ da, da.sum(axis=0)
+        dh2 = (da @ p["Wd"].T) * m2
+        dh1d, g["W2"], g["U2"], g["b2"] = self._cell_backward(None, dh2, h1d, c2, p["W2"], p["U2"], self.h2)
+        dh1 = dh1d * m1
+        _, g["W1"], g["U1"], g["b1"] = self._cell_backward(dh1, None, x, c1, p["W1"], p["U1"], self.h1)
+        return g
+
+    def predict(self, x, batch=1024):
+        out = [self.forward(x[i:i + batch])[0] for i in range(0, len(x), batch)]
+        return np.concatenate(out) if out else np.zeros((0, 2), np.float32)
+
+    def flat(self):
+        return np.concatenate([v.ravel() for v in self.p.values()])
+
+    def shapes(self):
+        return {k: list(v.shape) for k, v in self.p.items()}
+
+    def load(self, flat, shapes):
+        i = 0
+        for k, shape in shapes.items():
+            size = int(np.prod(shape))
+            self.p[k] = np.asarray(flat[i:i + size], np.float32).reshape(shape)
+            i += size
+
+
+class Adam:
+    def __init__(self, params, lr=1e-3, b1=0.9, b2=0.999, eps=1e-7):
+        self.lr, self.b1, self.b2, self.eps, self.t = lr, b1, b2, eps, 0
+        self.m = {k: np.zeros_like(v) for k, v in params.items()}
+        self.v = {k: np.zeros_like(v) for k, v in params.items()}
+
+    def step(self, params, grads):
+        self.t += 1
+        lr_t = self.lr * np.sqrt(1 - self.b2 ** self.t) / (1 - self.b1 ** self.t)
+        for k in params:
+            self.m[k] = self.b1 * self.m[k] + (1 - self.b1) * grads[k]
+            self.v[k] = self.b2 * self.v[k] + (1 - self.b2) * grads[k] * grads[k]
+            params[k] -= (lr_t * self.m[k] / (np.sqrt(self.v[k]) + self.eps)).astype(np.float32)
+
+
+def windows(values: np.ndarray, lookback: int):
+    """Examples from consecutive rows: inputs are the ``lookback`` rows before each target."""
+    if len(values) <= lookback:
+        return np.zeros((0, lookback, values.shape[1]), np.float32), np.zeros((0, values.shape[1]), np.float32)
+    view = np.lib.stride_tricks.sliding_window_view(values, lookback, axis=0)  # (n - lb + 1) x k x lb
+    x = np.transpose(view[:-1], (0, 2, 1)).astype(np.float32)
+    return np.ascontiguousarray(x), values[lookback:].astype(np.float32)
+
+
+def train(x_tr, y_tr, x_te, y_te, seed, epochs=C.LSTM_EPOCHS, batch=C.LSTM_BATCH,
+          patience=C.LSTM_PATIENCE):
+    """Train on ``(x_tr, y_tr)``, stop on the loss of ``(x_te, y_te)``; ``seed`` seeds NumPy."""
+    rng = np.random.default_rng(seed)
+    net = LSTMNet(rng)
+    opt = Adam(net.p)
+    best, best_w, best_epoch, waited = np.inf, net.flat(), 0, 0
+    train_loss, test_loss = [], []
+    for epoch in range(epochs):
+        order = rng.permutation(len(x_tr))
+        total = 0.0
+        for s in range(0, len(order), batch):
+            idx = order[s:s + batch]
+            y_hat, cache = net.forward(x_tr[idx], rng)
+            diff = y_hat - y_tr[idx]
+            total += float((diff * diff).sum())
+            grads = net.backward((2.0 / diff.size) * diff, cache)
+            opt.step(net.p, grads)
+        train_loss.append(total / max(y_tr.size, 1))
+        pred = net.predict(x_te)
+        val = float(((pred - y_te) ** 2).mean()) if len(x_te) else float("nan")
+        test_loss.append(val)
+        if val < best:
+            best, best_w, best_epoch, waited = val, net.flat(), epoch + 1, 0
+        else:
+            waited += 1
+            if waited >= patience:
+                break
+    net.load(best_w, net.shapes())
+    return net, train_loss, test_loss, best_epoch
+
+
+def _split(pdf: pd.DataFrame, lookback: int, share: float):
+    pdf = pdf.sort_values("pos")
+    vals = pdf[["temperature_scaled", "humidity_scaled"]].to_numpy(dtype=np.float32)
+    x, y = windows(vals, lookback)
+    m = len(y)
+    k = int(np.floor(share * m))
+    return pdf, x, y, k
+
+
+def _fitter(lookback, share, epochs, seed, with_predictions):
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf, x, y, k = _split(pdf, lookback, share)
+        channel = int(pdf["channel_id"].iloc[0])
+        lo_t, hi_t = float(pdf["_min_temperature"].iloc[0]), float(pdf["_max_temperature"].iloc[0])
+        lo_h, hi_h = float(pdf["_min_humidity"].iloc[0]), float(pdf["_max_humidity"].iloc[0])
+        if k == 0 or k == len(y):
+            if with_predictions:
+                return pd.DataFrame(columns=PREDICTION_SCHEMA.fieldNames())
+            return pd.DataFrame([{"channel_id": channel, "status": "too_short", "n_train": k, "n_test": len(y) - k,
+                                  "epochs_run": 0, "best_epoch": 0, "train_loss": [], "test_loss": [],
+                                  "shapes": "{}", "weights": [], "min_temperature": lo_t, "max_temperature": hi_t,
+                                  "min_humidity": lo_h, "max_humidity": hi_h}])
+        net, tl, vl, best = train(x[:k], y[:k], x[k:], y[k:], seed=[seed, channel & 0x7FFFFFFF, channel >> 31],
+                                  epochs=epochs)
+        if not with_predictions:
+            return pd.DataFrame([{"channel_id": channel, "status": "ok", "n_train": k, "n_test": len(y) - k,
+                                  "epochs_run": len(tl), "best_epoch": best, "train_loss": tl, "test_loss": vl,
+                                  "shapes": json.dumps(net.shapes()), "weights": net.flat().tolist(),
+                                  "min_temperature": lo_t, "max_temperature": hi_t,
+                                  "min_humidity": lo_h, "max_humidity": hi_h}])
+        return _predictions(pdf, x, k, lookback, net)
+    return run
+
+
+def _predictions(pdf, x, k, lookback, net):
+    pred = net.predict(x[k:]).astype(float)
+    targets = pdf.iloc[lookback + k:]
+    lo_t, hi_t = float(pdf["_min_temperature"].iloc[0]), float(pdf["_max_temperature"].iloc[0])
+    lo_h, hi_h = float(pdf["_min_humidity"].iloc[0]), float(pdf["_max_humidity"].iloc[0])
+    parts = []
+    for j, (metric, lo, hi) in enumerate((("temperature", lo_t, hi_t), ("humidity", lo_h, hi_h))):
+        parts.append(pd.DataFrame({"channel_id": targets["channel_id"].to_numpy(),
+                                   "entry_id": targets["entry_id"].to_numpy(), "metric": metric,
+                                   "ts": targets["ts"].to_numpy(), "actual": targets[metric].to_numpy(dtype=float),
+                                   "predicted": pred[:, j] * (hi - lo) + lo}))
+    return pd.concat(parts, ignore_index=True)
+
+
+def fit(rows: DataFrame, lookback=C.LOOKBACK, share=C.TRAIN_SHARE, epochs=C.LSTM_EPOCHS, seed=C.SEED) -> DataFrame:
+    """One model row per channel from scaled model rows (``ROW_COLUMNS``)."""
+    return (rows.select(*ROW_COLUMNS).groupBy("channel_id")
+            .applyInPandas(_fitter(lookback, share, epochs, seed, False), MODEL_SCHEMA))
+
+
+def fit_predict(rows: DataFrame, lookback=C.LOOKBACK, share=C.TRAIN_SHARE, epochs=C.LSTM_EPOCHS,
+                seed=C.SEED) -> DataFrame:
+    """Train per channel and predict its test examples in original units, in one pass."""
+    return (rows.select(*ROW_COLUMNS).groupBy("channel_id")
+            .applyInPandas(_fitter(lookback, share, epochs, seed, True), PREDICTION_SCHEMA))
+
+
+def _predictor(lookback, share):
+    def run(pdf: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
+        if pdf.empty or model.empty or model["status"].iloc[0] != "ok":
+            return pd.DataFrame(columns=PREDICTION_SCHEMA.fieldNames())
+        pdf, x, y, k = _split(pdf, lookback, share)
+        net = LSTMNet(np.random.default_rng(0))
+        net.load(np.asarray(model["weights"].iloc[0], np.float32), json.loads(model["shapes"].iloc[0]))
+        return _predictions(pdf, x, k, lookback, net)
+    return run
+
+
+def predict(rows: DataFrame, models: DataFrame, lookback=C.LOOKBACK, share=C.TRAIN_SHARE) -> DataFrame:
+    """Test-split predictions from saved models."""
+    return (rows.select(*ROW_COLUMNS).groupBy("channel_id").cogroup(models.groupBy("channel_id"))
+            .applyInPandas(_predictor(lookback, share), PREDICTION_SCHEMA))
+
+
+def model_rows_scaled(ranked: DataFrame) -> DataFrame:
+    """Min-max scaled model rows (``ranked`` from ``features.model_rows_ranked``)."""
+    from silokit.operators import features, series
+    blocks = series.with_blocks(ranked, halo=0).drop(series.HALO)
+    return features.minmax_scale(blocks).drop(series.BLK).select(*ROW_COLUMNS)
+
+
+def loss_history(models: DataFrame) -> DataFrame:
+    """Per-epoch train and test losses, one row per channel and epoch."""
+    return models.select("channel_id", F.posexplode(F.arrays_zip("train_loss", "test_loss")).alias("epoch", "l")) \
+        .select("channel_id", (F.col("epoch") + 1).alias("epoch"), "l.train_loss", "l.test_loss")
