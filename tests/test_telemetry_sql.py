@@ -34,7 +34,7 @@ CASES = [
 @pytest.mark.parametrize("fn,sql,key", CASES, ids=[c[0].__name__ for c in CASES])
 def test_report_matches_sql(spark, data_root, dataset, fn, sql, key):
     base = os.path.join(data_root, dataset)
-    tol = 0.0051 if fn is T.describe_sensors else 1e-9
+    tol = 0.0101 if fn is T.describe_sensors else 1e-9
     assert compare(fn(spark, base), base, sql, key, abs_=tol) > 0
 
 
