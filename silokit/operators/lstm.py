@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from silokit import config as C
+from silokit.operators import series
 
 ROW_COLUMNS = ["channel_id", "entry_id", "ts", "pos", "n", "temperature", "humidity",
                "temperature_scaled", "humidity_scaled", "_min_temperature", "_max_temperature",
@@ -96,54 +97,65 @@ class LSTMNet:
     # forward / backward ------------------------------------------------------------------------
     @staticmethod
     def _cell_forward(x_seq, W, U, b, h_size, keep_all):
+        """Gates are laid out [input, forget, output, candidate]. Returns the hidden states and a
+        cache with gate values, their derivatives and the previous states for the backward pass."""
         B, steps, _ = x_seq.shape
-        xw = x_seq @ W + b                       # B x steps x 4h, input part for all steps at once
-        h = np.zeros((B, h_size), xw.dtype)
-        c = np.zeros((B, h_size), xw.dtype)
-        cache = []
-        hs = np.empty((B, steps, h_size), xw.dtype) if keep_all else None
+        xw = x_seq @ W + b                       # input part of all steps at once
+        dt = xw.dtype
+        h3 = 3 * h_size
+        gates = np.empty((steps, B, 4 * h_size), dt)
+        cs = np.empty((steps + 1, B, h_size), dt)
+        hs = np.empty((steps + 1, B, h_size), dt)
+        tcs = np.empty((steps, B, h_size), dt)
+        cs[0] = 0.0
+        hs[0] = 0.0
         for t in range(steps):
-            z = xw[:, t] + h @ U
-            i = _sigmoid(z[:, :h_size])
-            f = _sigmoid(z[:, h_size:2 * h_size])
-            g = np.tanh(z[:, 2 * h_size:3 * h_size])
-            o = _sigmoid(z[:, 3 * h_size:])
-            c_prev = c
-            c = f * c + i * g
-            tc = np.tanh(c)
-            h_prev = h
-            h = o * tc
-            cache.append((i, f, g, o, c_prev, tc, h_prev))
-            if keep_all:
-                hs[:, t] = h
-        return (hs if keep_all else h), cache
+            z = xw[:, t] + hs[t] @ U
+            a = gates[t]
+            np.negative(z[:, :h3], out=a[:, :h3])
+            np.exp(a[:, :h3], out=a[:, :h3])
+            a[:, :h3] += 1.0
+            np.reciprocal(a[:, :h3], out=a[:, :h3])
+            np.tanh(z[:, h3:], out=a[:, h3:])
+            c = cs[t] * a[:, h_size:2 * h_size]
+            c += a[:, :h_size] * a[:, h3:]
+            cs[t + 1] = c
+            np.tanh(c, out=tcs[t])
+            np.multiply(a[:, 2 * h_size:h3], tcs[t], out=hs[t + 1])
+        out = np.ascontiguousarray(hs[1:].transpose(1, 0, 2)) if keep_all else hs[steps].copy()
+        return out, (gates, cs, hs, tcs)
 
     @staticmethod
     def _cell_backward(dh_seq, dh_last, x_seq, cache, W, U, h_size):
         """Gradients of one LSTM layer; ``dh_seq`` (B x steps x h) or ``dh_last`` (B x h)."""
-        B, steps, _ = x_seq.shape
-        dU = np.zeros_like(U)
-        dtype = np.result_type(x_seq.dtype, W.dtype)
-        dh_next = np.zeros((B, h_size), dtype) if dh_last is None else dh_last
-        dc_next = np.zeros((B, h_size), dtype)
-        dz_all = np.empty((B, steps, 4 * h_size), dtype)
+        gates, cs, hs, tcs = cache
+        steps, B, _ = gates.shape
+        dt = gates.dtype
+        h2, h3 = 2 * h_size, 3 * h_size
+        dz_all = np.empty((steps, B, 4 * h_size), dt)
+        dh_next = np.zeros((B, h_size), dt) if dh_last is None else dh_last.astype(dt)
+        dc_next = np.zeros((B, h_size), dt)
+        seq = None if dh_seq is None else dh_seq.transpose(1, 0, 2)
+        UT = U.T
         for t in range(steps - 1, -1, -1):
-            i, f, g, o, c_prev, tc, h_prev = cache[t]
-            dh = dh_next + (dh_seq[:, t] if dh_seq is not None else 0.0)
-            do = dh * tc
+            a = gates[t]
+            i, f, o, g = a[:, :h_size], a[:, h_size:h2], a[:, h2:h3], a[:, h3:]
+            tc = tcs[t]
+            dh = dh_next if seq is None else dh_next + seq[t]
             dc = dc_next + dh * o * (1.0 - tc * tc)
-            di = dc * g
-            dg = dc * i
-            df = dc * c_prev
+            dz = dz_all[t]
+            np.multiply(dc * g, i * (1.0 - i), out=dz[:, :h_size])
+            np.multiply(dc * cs[t], f * (1.0 - f), out=dz[:, h_size:h2])
+            np.multiply(dh * tc, o * (1.0 - o), out=dz[:, h2:h3])
+            np.multiply(dc * i, 1.0 - g * g, out=dz[:, h3:])
             dc_next = dc * f
-            dz = np.concatenate([di * i * (1 - i), df * f * (1 - f), dg * (1 - g * g), do * o * (1 - o)], axis=1)
-            dz_all[:, t] = dz
-            dU += h_prev.T @ dz
-            dh_next = dz @ U.T
-        flat = dz_all.reshape(B * steps, -1)
-        dW = x_seq.reshape(B * steps, -1).T @ flat
+            dh_next = dz @ UT
+        flat = dz_all.reshape(steps * B, -1)
+        dU = hs[:-1].reshape(steps * B, -1).T @ flat
+        xs = x_seq.transpose(1, 0, 2).reshape(steps * B, -1)
+        dW = xs.T @ flat
         db = flat.sum(axis=0)
-        dx = (flat @ W.T).reshape(x_seq.shape)
+        dx = (flat @ W.T).reshape(steps, B, -1).transpose(1, 0, 2)
         return dx, dW, dU, db
 
     def forward(self, x, rng=None):
@@ -295,16 +307,26 @@ def _predictions(pdf, x, k, lookback, net):
     return pd.concat(parts, ignore_index=True)
 
 
+def single_threaded_workers(df: DataFrame) -> None:
+    """Python workers started for this session's pandas functions use one BLAS thread each:
+    Spark already runs one task per core, and threaded BLAS on small matrices only contends."""
+    env = df.sparkSession.sparkContext.environment
+    for var in ("OPENBLAS_NUM_THREADS", "OMP_NUM_THREADS", "MKL_NUM_THREADS"):
+        env.setdefault(var, "1")
+
+
 def fit(rows: DataFrame, lookback=C.LOOKBACK, share=C.TRAIN_SHARE, epochs=C.LSTM_EPOCHS, seed=C.SEED) -> DataFrame:
     """One model row per channel from scaled model rows (``ROW_COLUMNS``)."""
-    return (rows.select(*ROW_COLUMNS).groupBy("channel_id")
+    single_threaded_workers(rows)
+    return (series.spread(rows.select(*ROW_COLUMNS), "channel_id").groupBy("channel_id")
             .applyInPandas(_fitter(lookback, share, epochs, seed, False), MODEL_SCHEMA))
 
 
 def fit_predict(rows: DataFrame, lookback=C.LOOKBACK, share=C.TRAIN_SHARE, epochs=C.LSTM_EPOCHS,
                 seed=C.SEED) -> DataFrame:
     """Train per channel and predict its test examples in original units, in one pass."""
-    return (rows.select(*ROW_COLUMNS).groupBy("channel_id")
+    single_threaded_workers(rows)
+    return (series.spread(rows.select(*ROW_COLUMNS), "channel_id").groupBy("channel_id")
             .applyInPandas(_fitter(lookback, share, epochs, seed, True), PREDICTION_SCHEMA))
 
 
@@ -321,7 +343,8 @@ def _predictor(lookback, share):
 
 def predict(rows: DataFrame, models: DataFrame, lookback=C.LOOKBACK, share=C.TRAIN_SHARE) -> DataFrame:
     """Test-split predictions from saved models."""
-    return (rows.select(*ROW_COLUMNS).groupBy("channel_id").cogroup(models.groupBy("channel_id"))
+    return (series.spread(rows.select(*ROW_COLUMNS), "channel_id").groupBy("channel_id")
+            .cogroup(series.spread(models, "channel_id").groupBy("channel_id"))
             .applyInPandas(_predictor(lookback, share), PREDICTION_SCHEMA))
 
 

@@ -195,3 +195,17 @@ def join_per_slice(df: DataFrame, per_key: DataFrame, key: Key = C.KEY) -> DataF
     ks = keys_of(key)
     slices = df.select(*ks, SEG).distinct()
     return df.join(slices.join(per_key, ks), [*ks, SEG])
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition ``df`` on ``keys`` over four times as many partitions as the cluster has cores.
+
+    Used before grouped pandas functions whose cost is compute, not data (model fits, policy
+    search): their input is small, and adaptive execution would otherwise merge all groups into one
+    partition and run them one after another. An explicit partition count is kept as it is, and
+    several partitions per core let the scheduler even out groups that hash together. Both sides of
+    a cogroup spread on the same keys share one partitioning, so no further shuffle is added.
+    """
+    spark = df.sparkSession
+    n = 4 * max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartition(n, *keys)
