@@ -30,8 +30,8 @@ from silokit.llm.tables import read
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 #: Fragments whose ids a worker keeps, and bytes of text that it works on at a time.
-CACHED_FRAGMENTS = 400_000
-SLICE_BYTES = 4 << 20
+CACHED_FRAGMENTS = 150_000
+SLICE_BYTES = 2 << 20
 
 
 def default_vocabulary() -> str:
@@ -46,7 +46,7 @@ def _byte_symbols() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
-def _gather(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def gather(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The slices ``flat[start:start + length]``, one after another."""
     ends = np.cumsum(lengths)
     shift = np.repeat(starts - (ends - lengths), lengths)
@@ -120,13 +120,13 @@ class Codec:
         which = fragments.indices.to_numpy()
         flat = np.fromiter(chain.from_iterable(ids), np.int32, int(sizes.sum()))
         ends = np.concatenate([[0], np.cumsum(sizes[which])])
-        return (_gather(flat, (np.cumsum(sizes) - sizes)[which], sizes[which]),
+        return (gather(flat, (np.cumsum(sizes) - sizes)[which], sizes[which]),
                 ends[np.searchsorted(starts, bounds)])
 
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> list[str]:
         """The texts of the id lists ``ids[bounds[i]:bounds[i + 1]]``."""
         sizes = self._token_sizes[ids]
-        data = _gather(self._token_bytes, self._token_starts[ids], sizes).tobytes()
+        data = gather(self._token_bytes, self._token_starts[ids], sizes).tobytes()
         ends = np.concatenate([[0], np.cumsum(sizes)])[bounds].tolist()
         return [data[a:b].decode("utf-8", "replace") for a, b in zip(ends, ends[1:])]
 

@@ -1,11 +1,11 @@
 """Cost-balanced packing of tokenised documents into training sequences.
 
 A piece of n tokens costs ``n + n * n / SPAN``: a linear part and the attention within the piece.
-Documents are taken in descending length and each goes to the sequence of lowest cost that has
-tokens left; what does not fit goes on to the next such sequence. The batch's sequences hold
+The documents of a group are taken in descending length and each goes to the sequence of lowest cost that has
+tokens left; what does not fit goes on to the next such sequence. The group's sequences hold
 exactly its tokens: as many full ones as possible, and for the rest some whose lengths are powers
-of two, which need no padding either. Each batch of a task is packed by itself, so nothing is
-shuffled and memory is bounded by the batch.
+of two, which need no padding either. Neighbouring documents of a task are packed in groups of
+about a million tokens, so nothing is shuffled and memory is bounded by the group.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ from silokit.llm.tables import read
 SEQUENCE_TOKENS = 1024
 #: Length at which the attention within a piece costs as much as the rest.
 SPAN = 1024
+#: Tokens of the documents that are packed together.
+GROUP_TOKENS = 1 << 20
 #: The id that ends each document.
 END_ID = 0
 
@@ -64,18 +66,19 @@ def pack(tokens: DataFrame, most: int = SEQUENCE_TOKENS) -> DataFrame:
         sequence = TaskContext.get().partitionId() << 40
         for batch in rows:
             flat, bounds = bpe.list_parts(batch.column("token_ids"))
-            sizes = np.diff(bounds)
-            if not sizes.sum():
-                continue
-            doc, start, length, seq, offset = np.array(assign(sizes.tolist(), most), np.int64).T
-            ids = bpe._gather(flat, bounds[doc] + start, length)
-            ends = np.concatenate([[0], np.cumsum(length)]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id").take(pa.array(doc)), pa.array(start), pa.array(length),
-                pa.array(sizes[doc]), pa.array(seq + sequence), pa.array(offset),
-                pa.ListArray.from_arrays(ends, ids.astype(np.int32))],
-                names=["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "token_ids"])
-            sequence += int(seq.max()) + 1
+            for first, last in bpe.slices(np.diff(bounds), GROUP_TOKENS):
+                sizes = np.diff(bounds[first:last + 1])
+                if not sizes.any():
+                    continue
+                doc, start, length, seq, offset = np.array(assign(sizes.tolist(), most), np.int64).T
+                ids = bpe.gather(flat, bounds[first + doc] + start, length)
+                ends = np.concatenate([[0], np.cumsum(length)]).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([
+                    batch.column("doc_id").take(pa.array(first + doc)), pa.array(start), pa.array(length),
+                    pa.array(sizes[doc]), pa.array(seq + sequence), pa.array(offset),
+                    pa.ListArray.from_arrays(ends, ids.astype(np.int32))],
+                    names=["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "token_ids"])
+                sequence += int(seq.max()) + 1
 
     return tokens.select("doc_id", "token_ids").mapInArrow(
         batches, "doc_id long, start long, length long, doc_tokens long, sequence_id long, "
