@@ -1,8 +1,8 @@
 """Quality rules: statistics of each text, and how often its lines stand in other documents.
 
 Lines are normalised and hashed, and each is counted over the distinct documents of its host.
-Copies of one text, exact or nearly so, count as one document: they share their smallest hash of
-three neighbouring words. Lines in more documents than the limit are taken out as boilerplate, and
+Copies of one text, exact or nearly so, count as one document: their other lines share the smallest
+hash of three neighbouring words. Lines in more documents than the limit are taken out as boilerplate, and
 a document is rejected when too few of its words are left.
 """
 
@@ -46,29 +46,46 @@ def repeated_words(windows: Column) -> Column:
     return let(windows, count)
 
 
-def _statistics(text: Column) -> Column:
-    """Struct of a text's counts, its lines (hash, words) and its smallest window hash."""
-    def of_words(words: Column) -> Column:
-        windows = F.when(F.size(words) >= WINDOW, F.transform(
-            F.sequence(F.lit(0), F.size(words) - WINDOW),
-            lambda i: F.xxhash64(*(F.get(words, i + j) for j in range(WINDOW)))
-        )).otherwise(F.array().cast("array<bigint>"))
-        return let(windows, lambda h: F.struct(
-            F.size(words).cast("long").alias("n_words"),
-            F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
-            repeated_words(h).alias("n_repeat_words"),
-            F.coalesce(F.array_min(h), F.xxhash64(words)).alias("document")))
+def _with_documents(lines: Column, windows: Column) -> Column:
+    """Adds to each line (``line``, ``words``) the smallest window hash of the text's other lines."""
+    line = "array<struct<line:bigint,words:int,least:bigint>>"
+
+    def step(done: Column, x: Column) -> Column:
+        own = F.array_min(F.slice(windows, done["at"] + 1, F.greatest(x["words"] - WINDOW + 1, F.lit(1))))
+        return F.struct((done["at"] + x["words"]).alias("at"), F.array_append(done["lines"], F.struct(
+            x["line"].alias("line"), x["words"].alias("words"), F.coalesce(own, x["line"]).alias("least"))).alias("lines"))
+
+    def name(found: Column) -> Column:
+        least = F.array_min(found["least"])
+        second = F.coalesce(F.array_min(F.filter(found["least"], lambda x: x != least)), least)
+        return let(F.struct(least.alias("a"), second.alias("b")), lambda m: F.transform(found, lambda x: F.struct(
+            x["line"].alias("line"), x["words"].alias("words"),
+            F.when(x["least"] == m["a"], m["b"]).otherwise(m["a"]).alias("document"))))
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(line).alias("lines"))
+    return let(F.aggregate(lines, start, step, lambda done: done["lines"]), name)
 
+
+def _statistics(text: Column) -> Column:
+    """Struct of a text's counts and its lines (hash, words, document)."""
+    words = F.array_remove(F.split(text, BLANKS), "")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     normal = lambda line: F.regexp_replace(F.lower(line), r"[\s\p{Punct}\d]+", " ")
-    return F.struct(
-        let(F.array_remove(F.split(text, BLANKS), ""), of_words).alias("words"),
-        F.regexp_count(text, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
-        let(lines, lambda ls: F.struct(
+    hashed = lambda line: F.struct(F.xxhash64(normal(line)).alias("line"),
+                                   F.size(F.array_remove(F.split(line, BLANKS), "")).alias("words"))
+
+    def of_words(w: Column) -> Column:
+        windows = F.when(F.size(w) >= WINDOW, F.transform(
+            F.sequence(F.lit(0), F.size(w) - WINDOW), lambda i: F.xxhash64(*(F.get(w, i + j) for j in range(WINDOW)))
+        )).otherwise(F.array().cast("array<bigint>"))
+        return let(windows, lambda h: let(lines, lambda ls: F.struct(
+            F.size(w).cast("long").alias("n_words"),
+            F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
+            F.regexp_count(text, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
             (F.size(ls) - F.size(F.array_distinct(ls))).cast("long").alias("n_dup_lines"),
-            F.transform(ls, lambda line: F.struct(
-                F.xxhash64(normal(line)).alias("line"),
-                F.size(F.array_remove(F.split(line, BLANKS), "")).alias("words"))).alias("lines"))).alias("l"))
+            repeated_words(h).alias("n_repeat_words"),
+            _with_documents(F.transform(ls, hashed), h).alias("lines"))))
+    return let(words, of_words)
 
 
 def assess(docs: DataFrame) -> DataFrame:
@@ -81,16 +98,16 @@ def assess(docs: DataFrame) -> DataFrame:
     s = _statistics(F.coalesce("text", F.lit("")))
     rows = stored(
         docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.xxhash64("source").alias("host"), s.alias("s"))
-        .select("doc_id", "text_hash", "host", "s.words.*", "s.n_symbols", "s.l.*",
+        .select("doc_id", "text_hash", "host", "s.*",
                 F.monotonically_increasing_id().alias("row_id")), "text-statistics")
-    lines = rows.select("row_id", "host", "document", F.explode("lines").alias("l")).select(
-        "row_id", "document", F.xxhash64("host", "l.line").alias("line"), "l.words")
+    lines = rows.select("row_id", "host", F.explode("lines").alias("l")).select(
+        "row_id", "l.document", F.xxhash64("host", "l.line").alias("line"), "l.words")
     frequent = (lines.select("line", "document").distinct().groupBy("line").count()
                 .where(F.col("count") > LINE_DOCUMENTS).select("line"))
     lost = lines.join(frequent, "line").groupBy("row_id").agg(F.sum("words").alias("boilerplate_words"))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     left = F.col("n_words") - F.col("boilerplate_words")
-    return (rows.drop("lines", "host", "document").join(lost, "row_id", "left").drop("row_id")
+    return (rows.drop("lines", "host").join(lost, "row_id", "left").drop("row_id")
             .fillna(0, ["boilerplate_words"]).withColumn("base_failed", failed)
             .withColumn("kept", ~failed & (left >= LEAST_LEFT * F.col("n_words"))))
 

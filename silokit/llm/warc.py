@@ -97,7 +97,7 @@ def write(records: DataFrame, folder: str) -> DataFrame:
     return stored(records.mapInArrow(archive, "path string, records long"), "archives")
 
 
-def _records(stream, with_data: bool) -> Iterator[dict]:
+def _records(stream, with_data: bool, most: int) -> Iterator[dict]:
     """Chunk rows of an open archive."""
     while line := stream.readline():
         if not line.startswith(b"WARC/"):
@@ -112,7 +112,7 @@ def _records(stream, with_data: bool) -> Iterator[dict]:
             yield row | {"chunk": 0, "last": True, "data": b"", "payload_digest": head["warc-payload-digest"][5:]}
             continue
         while chunk == 0 or size:
-            data = stream.read(min(size, CHUNK_BYTES))
+            data = stream.read(min(size, most))
             digest.update(data)
             size -= len(data)
             yield row | {"chunk": chunk, "last": not size, "data": data if with_data else b"",
@@ -120,8 +120,8 @@ def _records(stream, with_data: bool) -> Iterator[dict]:
             chunk += 1
 
 
-def read_archives(archives: DataFrame, with_data: bool = True) -> DataFrame:
-    """Chunk rows of all records of archives (``path``).
+def read_archives(archives: DataFrame, with_data: bool = True, most: int = CHUNK_BYTES) -> DataFrame:
+    """Chunk rows, of ``most`` bytes, of all records of archives (``path``).
 
     ``payload_digest`` covers the payload up to this chunk, and all of it in the ``last`` one; a
     revisit has one row without data and the digest of the payload it stands for.
@@ -138,10 +138,10 @@ def read_archives(archives: DataFrame, with_data: bool = True) -> DataFrame:
                 system, path = fs.FileSystem.from_uri(name)
                 with gzip.GzipFile(fileobj=system.open_input_stream(path, compression=None)) as stream:
                     held, size = [], 0
-                    for row in _records(stream, with_data):
+                    for row in _records(stream, with_data, most):
                         held.append(row)
                         size += len(row["data"]) + 200
-                        if size > 4 * CHUNK_BYTES:
+                        if size > 4 * most:
                             yield pa.RecordBatch.from_pylist(held, types)
                             held, size = [], 0
                     yield pa.RecordBatch.from_pylist(held, types)
