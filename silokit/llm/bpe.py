@@ -15,7 +15,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import chain
 
 import numpy as np
@@ -30,7 +30,7 @@ from silokit.llm.tables import read
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 #: Fragments whose ids a worker keeps, and bytes of text that it works on at a time.
-CACHED_FRAGMENTS = 150_000
+CACHED_FRAGMENTS = 100_000
 SLICE_BYTES = 2 << 20
 
 
@@ -67,8 +67,7 @@ class Codec:
         order = [spec["model"]["vocab"][a + b] for a, b in pairs]
         if order != sorted(order):
             raise ValueError(f"{path}: merges are not in the order of the token ids")
-        self._encoding = tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT_PATTERN,
-                                           mergeable_ranks=ranks, special_tokens=special)
+        self._ranks, self._special = ranks, special
         tokens = {i: t for t, i in ranks.items()} | {i: s.encode() for s, i in special.items()}
         inside = np.zeros((256, 256), bool)
         for t in tokens.values():
@@ -83,6 +82,11 @@ class Codec:
         self._token_sizes, self._token_starts = sizes, np.cumsum(sizes) - sizes
         self._known: dict[bytes, list[int]] = {}
 
+    @cached_property
+    def _encoding(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=self._ranks,
+                                 special_tokens=self._special)
+
     def cuts(self, data: np.ndarray) -> np.ndarray:
         """Positions in ``data`` (UTF-8) before which the text may be cut."""
         at = np.flatnonzero(self._cuttable[data[:-1], data[1:]]) + 1
