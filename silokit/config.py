@@ -41,9 +41,6 @@ ARIMA_ORDER = (5, 1, 2)
 INTERPOLATE_LIMIT = 5
 LOOKBACK = 72
 TRAIN_SHARE = 0.8
-LSTM_EPOCHS = 50
-LSTM_BATCH = 32
-LSTM_PATIENCE = 8
 
 # Anomaly detection.
 CONTAMINATION = 0.05

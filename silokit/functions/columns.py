@@ -15,6 +15,9 @@ from silokit import config as C
 # digits), optional exponent. Anything else (nan, ERR, full-width digits, junk) is not a number.
 PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
+FULL_INSTANT = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?"
+                r"(Z|[+-][0-9]{2}:[0-9]{2})?$")
+
 
 def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -43,8 +46,13 @@ def integer_part(c: str | Column) -> Column:
 
 
 def iso_instant(c: str | Column) -> Column:
-    """ISO-8601 text, honouring its offset (``Z`` or ``+05:30``), to a timestamp; NULL if unreadable."""
-    return col(c).try_cast("timestamp")
+    """ISO-8601 text of a full date and time to a timestamp; NULL if unreadable.
+
+    The offset (``Z`` or ``+05:30``) is honoured; text without one is in UTC.
+    """
+    x = col(c)
+    return F.when(x.rlike(FULL_INSTANT), F.when(x.rlike(r"(Z|[+-][0-9]{2}:[0-9]{2})$"), x)
+                  .otherwise(F.concat(x, F.lit("Z"))).try_cast("timestamp"))
 
 
 def two_decimals(c: str | Column) -> Column:

@@ -38,16 +38,15 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 def clean_readings(raw: DataFrame) -> DataFrame:
     """Distinct readings with NaN read as NULL.
 
-    Copies share their ``(channel_id, entry_id)``, so deduplicating on that key gives the
-    distinct rows with a narrow shuffle key that spreads even the busiest channel.
+    Copies equal their original in every column, so filters of later steps apply before the copies
+    are dropped, and reach the Parquet scan.
     """
-    return (raw.dropDuplicates(["channel_id", "entry_id"])
-            .select("channel_id", "entry_id", "ts",
+    return (raw.select("channel_id", "entry_id", "ts",
                     nan_to_null("temperature").alias("temperature"),
                     nan_to_null("humidity").alias("humidity"),
                     nan_to_null("gas_value").alias("gas_value"),
                     F.col("motion").cast("int").alias("motion"),
-                    "received_at"))
+                    "received_at").distinct())
 
 
 def read_readings(spark: SparkSession, base: str) -> DataFrame:

@@ -110,3 +110,17 @@ def test_latest_status_uses_held_values(spark):
     row = alerts.latest_status(df).collect()[0]
     assert row.status == "SPOILAGE ALERT!" and row.level == "danger"
     assert (row.temperature, row.humidity, row.fan, row.motion) == (21.0, 61.0, "PURGING AIR", "MOVEMENT DETECTED!")
+
+
+def test_time_bound_reaches_the_scan(spark, data_root):
+    from silokit.plans import telemetry
+    plan = telemetry.last_days_window(spark, f"{data_root}/sf0.001")._jdf.queryExecution().toString()
+    assert "PushedFilters: [IsNotNull(ts), GreaterThan" in plan
+
+
+def test_instants_need_a_full_date_and_time(spark):
+    from pyspark.sql import functions as F
+    from silokit.functions.columns import iso_instant
+    text = ["2026-02-01T05:30:00+05:30", "2026-02-01T00:00:00Z", "2026-02-01T00:00:00", "12:30:00", "2026", "2026-02-01", "2026-13-01T00:00:00Z", None]
+    got = [r[0] for r in spark.createDataFrame([(t,) for t in text], "t string").select(F.unix_seconds(iso_instant("t"))).collect()]
+    assert got == [1769904000] * 3 + [None] * 5
