@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from silokit.functions import columns as X
 from silokit.operators import alerts, clean, profile
-from silokit.sources.readings import READING_COLUMNS, read_readings
+from silokit.sources.readings import READING_COLUMNS, read_readings, read_table
 
 AS_OF = "2026-03-01T00:00:00Z"
 
@@ -364,3 +364,26 @@ def throttled_upload_records(spark: SparkSession, base: str) -> DataFrame:
 THROTTLED_UPLOAD_RECORDS_SQL = _cooldown_sql(
     HELD_SQL, 20,
     f"channel_id, entry_id, ts, {payload_sql('held_temperature', 'held_humidity', 'gas_value', 'motion')} AS payload")
+
+
+def channel_directory(spark: SparkSession, base: str) -> DataFrame:
+    """The channel registry with tidy names, and how far each channel's readings reach.
+
+    Channels without readings are listed too, with none.
+    """
+    present = lambda c: F.col(c).isNotNull() & ~F.isnan(c)
+    coverage = (read_readings(spark, base).groupBy("channel_id")
+                .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("readings")))
+    named = read_table(spark, base, "channels").select(
+        "channel_id", F.lower(F.regexp_replace("name", r"(?U)^\s+|\s+$", "")).alias("name"),
+        (present("latitude") & present("longitude")).alias("has_location"), "created_at")
+    return named.join(coverage, "channel_id", "left").fillna(0, ["readings"])
+
+
+CHANNEL_DIRECTORY_SQL = f"""
+SELECT c.channel_id, lower(regexp_replace(c.name, '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g')) AS name,
+  coalesce(NOT isnan(c.latitude) AND NOT isnan(c.longitude), false) AS has_location, c.created_at,
+  r.first_ts, r.last_ts, coalesce(r.readings, 0) AS readings
+FROM channels c LEFT JOIN (SELECT channel_id, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS readings
+  FROM ({READINGS_SQL}) x GROUP BY channel_id) r USING (channel_id)
+"""

@@ -52,3 +52,10 @@ def test_merge_is_idempotent(spark, data_root):
     twice = P.merge(once, updates)
     from collections import Counter
     assert Counter(map(tuple, once.collect())) == Counter(map(tuple, twice.collect()))
+
+
+def test_ingest_leaves_its_tables(spark, data_root, tmp_path):
+    readings = P.ingest_feed(spark, os.path.join(data_root, "sf0.001"), str(tmp_path / "out"))
+    assert readings.count() == spark.read.parquet(str(tmp_path / "out/readings")).count() > 0
+    coverage = spark.read.parquet(str(tmp_path / "out/time_coverage"))
+    assert coverage.count() == readings.where("ts is not null").select("channel_id").distinct().count()

@@ -18,6 +18,7 @@ CASES = [
     (T.clip_sensor_ranges, T.CLIP_SENSOR_RANGES_SQL, ["channel_id", "entry_id"]),
     (T.hold_last_valid, T.HOLD_LAST_VALID_SQL, ["channel_id", "entry_id"]),
     (T.interpolate_gaps, T.INTERPOLATE_GAPS_SQL, ["channel_id", "entry_id"]),
+    (T.channel_directory, T.CHANNEL_DIRECTORY_SQL, ["channel_id"]),
     (T.time_coverage, T.TIME_COVERAGE_SQL, ["channel_id"]),
     (T.describe_sensors, T.DESCRIBE_SENSORS_SQL, ["channel_id", "sensor"]),
     (T.missing_report, T.MISSING_REPORT_SQL, ["channel_id", "sensor"]),
