@@ -24,7 +24,7 @@ def _instant(as_of: str | dt.datetime):
 def last_days(df: DataFrame, days: float, as_of: str | dt.datetime) -> DataFrame:
     """Readings with ``ts >= as_of - days``; ``as_of`` is not an upper bound.
 
-    A plain filter on the scan column, so Parquet row-group statistics prune the read.
+    A plain filter on the scan column, which Spark pushes down to the Parquet reader.
     """
     start = F.timestamp_micros(F.unix_micros(_instant(as_of)) - F.lit(int(round(days * 86400e6))))
     return df.where(F.col("ts") >= start)
@@ -91,16 +91,10 @@ def interpolate_gaps(df: DataFrame, cols: Sequence[str] = ("temperature", "humid
 
     A null run between values ``a`` at position ``p`` and ``b`` at ``q`` gets
     ``a + (b - a)(i - p)/(q - p)`` on its first ``limit`` places; leading nulls stay; up to
-    ``limit`` trailing nulls take the last value. The neighbours come from running windows in
-    both directions, so no frame looks to the end of the series.
+    ``limit`` trailing nulls take the last value.
     """
-    ranked = series.with_position(df, key, order, pos="_pos", count="_n")
-    marks = {f"_prev_{c}": F.when(F.col(c).isNotNull(), F.struct(F.col("_pos").alias("p"), F.col(c).alias("v")))
-             for c in cols}
-    fwd = series.last_valid(ranked, marks, key, order)
-    nxt = {f"_next_{c}": F.when(F.col(c).isNotNull(), F.struct(F.col("_pos").alias("p"), F.col(c).alias("v")))
-           for c in cols}
-    both = series.last_valid(fwd, nxt, key, order, reverse=True)
+    both = series.scan(df, latest={f"_prev_{c}": c for c in cols}, following={f"_next_{c}": c for c in cols},
+                       pos="_pos", placed=True, key=key, order=order)
     out = both
     for c in cols:
         prev, nxt_ = F.col(f"_prev_{c}"), F.col(f"_next_{c}")
@@ -111,7 +105,7 @@ def interpolate_gaps(df: DataFrame, cols: Sequence[str] = ("temperature", "humid
                   .when(nxt_.isNull(), prev["v"])
                   .otherwise(slope_fill))
         out = out.withColumn(c, filled)
-    return out.drop("_pos", "_n", series.SEG, *[f"_prev_{c}" for c in cols], *[f"_next_{c}" for c in cols])
+    return out.drop("_pos", series.SEG, *[f"_prev_{c}" for c in cols], *[f"_next_{c}" for c in cols])
 
 
 def model_rows(df: DataFrame, key: str = C.KEY, order: Sequence[str] = C.ORDER) -> DataFrame:

@@ -38,29 +38,40 @@ def window_lengths(df: DataFrame, sensors: Sequence[str] = C.SENSORS, key: str =
     return complete.groupBy(key).agg(F.count(F.lit(1)).alias("n")).withColumn("window", adaptive_window("n"))
 
 
-def _rolling_full(df: DataFrame, sensors: Sequence[str], cap: int) -> DataFrame:
-    frame = series.block_window().rowsBetween(-(cap - 1), 0)
-    out = df
-    for s in sensors:
-        out = (out.withColumn(f"{s}_rolling_mean", F.avg(s).over(frame))
-               .withColumn(f"{s}_rolling_std", F.coalesce(F.stddev_samp(s).over(frame), F.lit(0.0))))
-    return out
+def complete_readings(df: DataFrame, sensors: Sequence[str] = C.SENSORS) -> DataFrame:
+    """Readings with every sensor present, with the features that need no other reading."""
+    return clean.drop_incomplete(df, sensors).withColumns({
+        "gas_temp_ratio": F.coalesce(F.try_divide(F.col("gas_value"), F.col("temperature") + F.lit(1e-6)), F.lit(0.0)),
+        "temp_hum_diff": F.col("temperature") - F.col("humidity")})
+
+
+def _short_mean(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda a, x: a + x) / F.size(values)
+
 
+def _short_std(values: Column, mean: Column) -> Column:
+    squares = F.aggregate(values, F.lit(0.0), lambda a, x: a + (x - mean) * (x - mean))
+    return F.when(F.size(values) > 1, F.sqrt(squares / (F.size(values) - 1))).otherwise(F.lit(0.0))
 
-def _rolling_short(df: DataFrame, sensors: Sequence[str], cap: int) -> DataFrame:
-    frame = series.block_window().rowsBetween(-(cap - 1), 0)
-    out = df
-    w = F.col("window")
+
+def _rolling(blocks: DataFrame, sensors: Sequence[str], cap: int) -> DataFrame:
+    """Rolling mean and std, and the change since the previous reading, in one window pass."""
+    before = series.block_window()
+    frame = before.rowsBetween(-(cap - 1), 0)
+    short = F.col("n") < 4 * cap
+    out = blocks.select(
+        "*", *[F.avg(s).over(frame).alias(f"{s}_rolling_mean") for s in sensors],
+        *[F.coalesce(F.stddev_samp(s).over(frame), F.lit(0.0)).alias(f"{s}_rolling_std") for s in sensors],
+        *[F.coalesce(F.col(s) - F.lag(s).over(before), F.lit(0.0)).alias(f"{s}_rate") for s in sensors],
+        *[F.collect_list(F.when(short, F.col(s))).over(frame).alias(f"_last_{s}") for s in sensors])
+    window = F.col("window")
     for s in sensors:
-        vals = F.collect_list(s).over(frame)
-        out = out.withColumn("_vals", F.slice(vals, F.greatest(F.size(vals) - w + 1, F.lit(1)), w))
-        k = F.size("_vals")
-        mean = F.aggregate("_vals", F.lit(0.0), lambda a, x: a + x) / k
-        out = out.withColumn(f"{s}_rolling_mean", mean)
-        m = F.col(f"{s}_rolling_mean")
-        ss = F.aggregate("_vals", F.lit(0.0), lambda a, x: a + (x - m) * (x - m))
-        out = out.withColumn(f"{s}_rolling_std", F.when(k > 1, F.sqrt(ss / (k - 1))).otherwise(F.lit(0.0)))
-    return out.drop("_vals")
+        last, mean, std = F.col(f"_last_{s}"), f"{s}_rolling_mean", f"{s}_rolling_std"
+        values = F.slice(last, F.greatest(F.size(last) - window + 1, F.lit(1)), window)
+        out = out.withColumn(f"_last_{s}", values)
+        out = out.withColumn(mean, F.when(short, _short_mean(last)).otherwise(F.col(mean)))
+        out = out.withColumn(std, F.when(short, _short_std(last, F.col(mean))).otherwise(F.col(std)))
+    return out.drop(*[f"_last_{s}" for s in sensors])
 
 
 def anomaly_features(df: DataFrame, sensors: Sequence[str] = C.SENSORS, key: str = C.KEY,
@@ -70,20 +81,9 @@ def anomaly_features(df: DataFrame, sensors: Sequence[str] = C.SENSORS, key: str
 
     With ``keep_block`` the result keeps ``_blk`` for ``series.join_per_key``.
     """
-    complete = clean.drop_incomplete(df, sensors)
-    ranked = series.with_position(complete, key, order).drop(series.SEG)
+    ranked = series.with_position(complete_readings(df, sensors), key, order).drop(series.SEG)
     ranked = ranked.withColumn("window", adaptive_window("n", cap, floor))
-    blocks = series.with_blocks(ranked, halo=cap - 1)
-    full = _rolling_full(blocks.where(F.col("n") >= 4 * cap), sensors, cap)
-    short = _rolling_short(blocks.where(F.col("n") < 4 * cap), sensors, cap)
-    rolled = full.unionByName(short)
-    prev = series.block_window()
-    for s in sensors:
-        rolled = rolled.withColumn(f"{s}_rate", F.coalesce(F.col(s) - F.lag(s).over(prev), F.lit(0.0)))
-    rolled = rolled.withColumn(
-        "gas_temp_ratio",
-        F.coalesce(F.try_divide(F.col("gas_value"), F.col("temperature") + F.lit(1e-6)), F.lit(0.0)))
-    rolled = rolled.withColumn("temp_hum_diff", F.col("temperature") - F.col("humidity"))
+    rolled = _rolling(series.with_blocks(ranked, halo=cap - 1), sensors, cap)
     return series.drop_halo(rolled, keep_block=keep_block)
 
 
@@ -131,11 +131,15 @@ def standard_scale(features: DataFrame, cols: Sequence[str] = FEATURES, key: str
 def zscore_flag(features: DataFrame, sensors: Sequence[str] = C.SENSORS, key: str = C.KEY,
                 k: float = 3.0) -> DataFrame:
     """Stand-in anomaly flag: any raw sensor more than ``k`` population stds from its channel
-    mean (a sensor with std 0 never flags). Needs ``_blk`` like ``standard_scale``."""
+    mean (a sensor with std 0 never flags). The statistics are joined block by block where rows carry
+    ``_blk``, else by time slice."""
     stats = features.groupBy(key).agg(
         F.count(F.lit(1)).alias("_n"),
         *[F.avg(s).alias(f"_mu_{s}") for s in sensors], *[F.stddev_pop(s).alias(f"_sd_{s}") for s in sensors])
-    joined = series.join_per_key(features, stats, key, count="_n")
+    if series.BLK in features.columns:
+        joined = series.join_per_key(features, stats, key, count="_n")
+    else:
+        joined = series.join_per_slice(series.segment(features), stats, key).drop(series.SEG)
     flag = F.lit(False)
     for s in sensors:
         flag = flag | F.coalesce((F.col(f"_sd_{s}") > 0) & (F.abs(F.col(s) - F.col(f"_mu_{s}")) > k * F.col(f"_sd_{s}")),

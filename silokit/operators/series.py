@@ -2,23 +2,21 @@
 
 A channel is a series ordered by ``(ts, entry_id)``. A plain ``Window.partitionBy("channel_id")``
 sends each channel to a single task, and one channel may hold a large share of all rows. The
-helpers here cut long series into pieces and stitch the pieces back together exactly:
-
-* ``segment``        cuts each channel longer than ``segmentRows`` rows into time slices of about
-                     that many rows (``_seg``); shorter channels are one slice. The slice width is
-                     worked out per channel from its row count and time span.
-* ``with_position``  numbers rows 0, 1, ... within the channel (``pos``) and adds the channel's
-                     row count (``n``): row numbers within slices plus the sizes of earlier slices.
-* ``last_valid``     the latest non-null value at or before each row (or the earliest at or after
-                     it), carried across slices through a per-slice summary.
-* ``running_sum``    running totals, carried across slices the same way.
+helpers here cut series into pieces and stitch the pieces back together exactly:
+
+* ``segment``        adds the time slice of a row (``_seg``), worked out from its timestamp alone.
+* ``scan``           everything that runs along a channel, in one pass: positions, the latest or next
+                     non-null value, running totals. Windows work inside slices; one summary row
+                     per slice carries values from slice to slice.
+* ``with_position``, ``last_valid``  the most frequent uses of ``scan``.
 * ``with_blocks``    fixed-size blocks of positions (``_blk``) with a halo: the last ``halo`` rows of
                      a block are repeated at the start of the next one, so that frames of up to
                      ``halo`` preceding rows are exact inside a block.
 
-Per-slice and per-block summaries have one row per slice, at most ``rows / segmentRows`` plus the
-number of channels, so only they move between slices. Slice and block sizes come from the session
-settings ``silokit.series.segmentRows`` and ``silokit.series.blockRows``.
+A slice covers ``silokit.series.sliceSeconds`` seconds, a week by default. A probe uploads at most
+once in 20 s, so a slice has about 30,000 rows at most, however long the archive, and a stray
+timestamp only adds a slice. Set fewer seconds for denser feeds. ``silokit.series.blockRows`` sets
+the rows of a block.
 """
 
 from __future__ import annotations
@@ -33,9 +31,11 @@ from silokit import config as C
 SEG = "_seg"
 BLK = "_blk"
 HALO = "_halo"
-SEGMENT_ROWS_CONF = "silokit.series.segmentRows"
+SLICE_SECONDS_CONF = "silokit.series.sliceSeconds"
 BLOCK_ROWS_CONF = "silokit.series.blockRows"
+DEFAULT_SLICE_SECONDS = 7 * 86400
 DEFAULT_ROWS = 1 << 20
+BEFORE_ALL = -(1 << 62)      # slice of rows without a timestamp, which sort first
 
 
 Key = str | Sequence[str]
@@ -45,107 +45,112 @@ def keys_of(key: Key) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
 
-def _rows(df: DataFrame, conf_key: str, rows: int | None) -> int:
-    if rows:
-        return int(rows)
-    value = df.sparkSession.conf.get(conf_key, None)
-    return int(value) if value else DEFAULT_ROWS
+def _setting(df: DataFrame, name: str, default: int) -> int:
+    return int(df.sparkSession.conf.get(name, None) or default)
 
 
-def segment(df: DataFrame, key: Key = C.KEY, ts: str = "ts", rows: int | None = None) -> DataFrame:
-    """Add ``_seg``: 0 for channels of at most ``rows`` rows, else a time-slice number.
+def block_rows(df: DataFrame) -> int:
+    """Rows of a position block in this session."""
+    return _setting(df, BLOCK_ROWS_CONF, DEFAULT_ROWS)
 
-    The per-channel widths come from an aggregate with partial (map-side) aggregation, so even
-    the busiest channel is counted without a hot task. Only channels longer than ``rows`` get a
-    width, so the broadcast table has at most ``count(df) / rows`` rows.
-    """
+
+def segment(df: DataFrame, ts: str = "ts") -> DataFrame:
+    """Add ``_seg``, the number of the time slice that holds the row."""
     if SEG in df.columns:
         return df
-    rows = _rows(df, SEGMENT_ROWS_CONF, rows)
+    micros = _setting(df, SLICE_SECONDS_CONF, DEFAULT_SLICE_SECONDS) * 1_000_000
+    number = F.floor(F.unix_micros(F.col(ts)) / micros).cast("long")
+    return df.withColumn(SEG, F.coalesce(number, F.lit(BEFORE_ALL)))
+
+
+def scan(df: DataFrame, latest: Mapping[str, Column | str] | None = None,
+         following: Mapping[str, Column | str] | None = None,
+         totals: Mapping[str, Column | str] | None = None, pos: str | None = None,
+         count: str | None = None, placed: bool = False, key: Key = C.KEY,
+         order: Sequence[str] = C.ORDER) -> DataFrame:
+    """Add values that run along each channel, and the slice column ``_seg``.
+
+    * ``latest``     name: expression; its latest non-null value at or before the row
+    * ``following``  its earliest non-null value at or after the row
+    * ``totals``     its sum up to and including the row (nulls count as 0)
+    * ``pos``        name for the row's place in the channel, from 0
+    * ``count``      name for the channel's number of rows
+
+    With ``placed``, latest and following values are structs of position ``p`` and value ``v``.
+    ``order`` must be unique within a channel and start with a timestamp. The input is read twice:
+    for the rows and for the summaries, which hold one row per slice.
+    """
+    latest, following, totals = dict(latest or {}), dict(following or {}), dict(totals or {})
     ks = keys_of(key)
-    us = F.unix_micros(F.col(ts))
-    widths = (df.groupBy(*ks)
-              .agg(F.count(F.lit(1)).alias("_cnt"), F.min(us).alias("_t0"), F.max(us).alias("_t1"))
-              .where(F.col("_cnt") > rows)
-              .select(*ks, "_t0",
-                      ((F.col("_t1") - F.col("_t0")).cast("double") * rows / F.col("_cnt"))
-                      .cast("long").alias("_w")))
-    out = df.join(F.broadcast(widths), ks, "left")
-    seg = F.coalesce(F.floor((us - F.col("_t0")) / (F.col("_w") + 1)), F.lit(0)).cast("long")
-    return out.withColumn(SEG, seg).drop("_t0", "_w")
+    slice_keys = [*ks, SEG]
+    upward = Window.partitionBy(*slice_keys).orderBy(*order)
+    downward = Window.partitionBy(*slice_keys).orderBy(*[F.col(c).desc() for c in order])
+    so_far = (Window.unboundedPreceding, Window.currentRow)
+
+    def value(expression: Column | str, with_place: bool) -> Column:
+        v = F.col(expression) if isinstance(expression, str) else expression
+        return F.when(v.isNotNull(), F.struct(F.col("_row").alias("p"), v.alias("v"))) if with_place else v
+
+    sliced = segment(df, order[0])
+    keep = [c for c in sliced.columns if c not in {*latest, *following, *totals}]
+    rows = sliced.withColumn("_row", F.row_number().over(upward) - 1).select(
+        "*", *[value(e, placed).alias(f"_v_{n}") for n, e in {**latest, **following}.items()],
+        *[value(e, False).alias(f"_v_{n}") for n, e in totals.items()])
+
+    def where_set(name: str) -> Column:
+        return F.when(F.col(f"_v_{name}").isNotNull(), F.struct(*order))
+
+    slices = rows.groupBy(*slice_keys).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.max_by(f"_v_{n}", where_set(n)).alias(f"_s_{n}") for n in latest],
+        *[F.min_by(f"_v_{n}", where_set(n)).alias(f"_s_{n}") for n in following],
+        *[F.sum(f"_v_{n}").alias(f"_s_{n}") for n in totals])
+    channel = Window.partitionBy(*ks)
+    earlier = channel.orderBy(SEG).rowsBetween(Window.unboundedPreceding, -1)
+    later = channel.orderBy(F.col(SEG).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    slices = slices.withColumn("_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
+
+    def shifted(name: str) -> Column:
+        c = F.col(name)
+        return F.when(c.isNotNull(), c.withField("p", c["p"] + F.col("_before"))) if placed else c
+
+    slices = slices.withColumns({f"_s_{n}": shifted(f"_s_{n}") for n in [*latest, *following]})
+    carried = slices.select(
+        *slice_keys, "_before", F.sum("_rows").over(channel).alias("_all"),
+        *[F.last(f"_s_{n}", True).over(earlier).alias(f"_c_{n}") for n in latest],
+        *[F.last(f"_s_{n}", True).over(later).alias(f"_c_{n}") for n in following],
+        *[F.sum(f"_s_{n}").over(earlier).alias(f"_c_{n}") for n in totals])
+
+    local = rows.select(
+        *keep, "_row",
+        *[F.last(f"_v_{n}", True).over(upward.rowsBetween(*so_far)).alias(f"_l_{n}") for n in latest],
+        *[F.last(f"_v_{n}", True).over(downward.rowsBetween(*so_far)).alias(f"_l_{n}") for n in following],
+        *[F.sum(f"_v_{n}").over(upward.rowsBetween(*so_far)).alias(f"_l_{n}") for n in totals])
+    joined = local.join(carried, slice_keys)
+    numbers = [] if pos is None else [(F.col("_before") + F.col("_row")).alias(pos)]
+    numbers += [] if count is None else [F.col("_all").alias(count)]
+    return joined.select(
+        *keep, *numbers,
+        *[F.coalesce(shifted(f"_l_{n}"), f"_c_{n}").alias(n) for n in [*latest, *following]],
+        *[(F.coalesce(f"_l_{n}", F.lit(0)) + F.coalesce(f"_c_{n}", F.lit(0))).alias(n) for n in totals])
 
 
 def with_position(df: DataFrame, key: Key = C.KEY, order: Sequence[str] = C.ORDER,
-                  pos: str = "pos", count: str = "n", rows: int | None = None) -> DataFrame:
-    """Add ``pos`` (0-based place of the row in its channel's order) and ``n`` (channel length).
-
-    ``order`` must be unique within a channel; ``(ts, entry_id)`` is.
-    """
-    ks = keys_of(key)
-    seg = segment(df, ks, order[0], rows)
-    sizes = seg.groupBy(*ks, SEG).agg(F.count(F.lit(1)).alias("_c"))
-    before = Window.partitionBy(*ks).orderBy(SEG).rowsBetween(Window.unboundedPreceding, 0)
-    offsets = sizes.select(*ks, SEG,
-                           (F.sum("_c").over(before) - F.col("_c")).alias("_off"),
-                           F.sum("_c").over(Window.partitionBy(*ks)).alias(count))
-    within = Window.partitionBy(*ks, SEG).orderBy(*order)
-    local = seg.withColumn("_rn", F.row_number().over(within))
-    out = local.join(offsets, [*ks, SEG])
-    return out.withColumn(pos, F.col("_off") + F.col("_rn") - 1).drop("_off", "_rn")
+                  pos: str = "pos", count: str = "n") -> DataFrame:
+    """Add ``pos`` (0-based place of the row in its channel's order) and ``n`` (channel length)."""
+    return scan(df, pos=pos, count=count, key=key, order=order)
 
 
 def last_valid(df: DataFrame, values: Mapping[str, Column | str], key: Key = C.KEY,
-               order: Sequence[str] = C.ORDER, reverse: bool = False,
-               rows: int | None = None) -> DataFrame:
-    """For each ``name: expression``, add ``name`` = the expression's latest non-null value at or
-    before the row in channel order (the earliest at or after it when ``reverse``)."""
-    ks = keys_of(key)
-    seg = segment(df, ks, order[0], rows)
-    keep = [c for c in seg.columns]
-    tmp = seg.select("*", *[(F.col(v) if isinstance(v, str) else v).alias(f"_v_{n}")
-                            for n, v in values.items()])
-    ordering = [F.col(c).desc() for c in order] if reverse else [F.col(c) for c in order]
-    w = Window.partitionBy(*ks, SEG).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, 0)
-    local = tmp.select("*", *[F.last(f"_v_{n}", True).over(w).alias(f"_l_{n}") for n in values])
-    pick = F.min_by if reverse else F.max_by
-    order_key = F.struct(*order)
-    summary = tmp.groupBy(*ks, SEG).agg(*[
-        pick(F.col(f"_v_{n}"), F.when(F.col(f"_v_{n}").isNotNull(), order_key)).alias(f"_s_{n}")
-        for n in values])
-    seg_order = F.col(SEG).desc() if reverse else F.col(SEG)
-    earlier = Window.partitionBy(*ks).orderBy(seg_order).rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.select(*ks, SEG, *[F.last(f"_s_{n}", True).over(earlier).alias(f"_c_{n}")
-                                       for n in values])
-    out = local.join(carry, [*ks, SEG], "left")
-    return out.select(*[c for c in keep if c not in values],
-                      *[F.coalesce(f"_l_{n}", f"_c_{n}").alias(n) for n in values])
-
-
-def running_sum(df: DataFrame, values: Mapping[str, Column | str], key: Key = C.KEY,
-                order: Sequence[str] = C.ORDER, rows: int | None = None) -> DataFrame:
-    """For each ``name: expression``, add the running total up to and including the row."""
-    ks = keys_of(key)
-    seg = segment(df, ks, order[0], rows)
-    keep = list(seg.columns)
-    tmp = seg.select("*", *[(F.col(v) if isinstance(v, str) else v).alias(f"_v_{n}")
-                            for n, v in values.items()])
-    w = Window.partitionBy(*ks, SEG).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = tmp.select("*", *[F.sum(f"_v_{n}").over(w).alias(f"_l_{n}") for n in values])
-    summary = tmp.groupBy(*ks, SEG).agg(*[F.sum(f"_v_{n}").alias(f"_s_{n}") for n in values])
-    earlier = Window.partitionBy(*ks).orderBy(SEG).rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.select(*ks, SEG, *[F.sum(f"_s_{n}").over(earlier).alias(f"_c_{n}")
-                                       for n in values])
-    out = local.join(carry, [*ks, SEG], "left")
-    return out.select(*[c for c in keep if c not in values],
-                      *[(F.coalesce(F.col(f"_l_{n}"), F.lit(0)) + F.coalesce(F.col(f"_c_{n}"), F.lit(0)))
-                        .alias(n) for n in values])
-
-
-def with_blocks(df: DataFrame, halo: int, pos: str = "pos", count: str | None = "n",
-                rows: int | None = None) -> DataFrame:
+               order: Sequence[str] = C.ORDER) -> DataFrame:
+    """For each ``name: expression``, add its latest non-null value at or before the row."""
+    return scan(df, latest=values, key=key, order=order)
+
+
+def with_blocks(df: DataFrame, halo: int, pos: str = "pos", count: str | None = "n") -> DataFrame:
     """Add ``_blk`` (``pos`` div block size) and ``_halo``; rows in the last ``halo`` places of a
     block are repeated as halo rows of the next block. Drop halo rows after the window work."""
-    size = _rows(df, BLOCK_ROWS_CONF, rows)
+    size = block_rows(df)
     if halo > size:
         raise ValueError(f"halo {halo} is longer than a block of {size} rows")
     p = F.col(pos)
@@ -172,15 +177,14 @@ def drop_halo(df: DataFrame, keep_block: bool = False) -> DataFrame:
     return out if keep_block else out.drop(BLK)
 
 
-def join_per_key(df: DataFrame, per_key: DataFrame, key: Key = C.KEY, count: str = "n",
-                 rows: int | None = None) -> DataFrame:
+def join_per_key(df: DataFrame, per_key: DataFrame, key: Key = C.KEY, count: str = "n") -> DataFrame:
     """Attach a one-row-per-channel table to rows that carry ``_blk``.
 
     The per-channel row is repeated once per block of the channel (``count`` rows make
     ``ceil(count / blockRows)`` blocks) and joined on ``(channel, block)``, so a long channel is
     spread over as many join tasks as it has blocks instead of landing in one.
     """
-    size = _rows(df, BLOCK_ROWS_CONF, rows)
+    size = block_rows(df)
     last_block = F.floor((F.col(count) - 1) / size).cast("long")
     spread = per_key.withColumn(BLK, F.explode(F.sequence(F.lit(0).cast("long"), last_block)))
     return df.join(spread, [*keys_of(key), BLK])

@@ -99,7 +99,7 @@ def rate_limit(df: DataFrame, eligible: Column | None = None, seconds: float = C
     enough). Rows that are not eligible are left out."""
     gap = int(round(seconds * 1_000_000))
     rows = df if eligible is None else df.where(eligible)
-    seg = series.segment(rows, key, order[0]).withColumn(_US, F.unix_micros(F.col(order[0])))
+    seg = series.segment(rows, order[0]).withColumn(_US, F.unix_micros(F.col(order[0])))
     summary_schema = T.StructType([
         T.StructField(key, T.LongType()), T.StructField(series.SEG, T.LongType()),
         T.StructField("cand", T.ArrayType(T.LongType())), T.StructField("last", T.ArrayType(T.LongType())),

@@ -54,7 +54,7 @@ def rates_of_change(spark: SparkSession, base: str) -> DataFrame:
 
 def cross_sensor_features(spark: SparkSession, base: str) -> DataFrame:
     """Gas-to-temperature ratio and temperature-humidity difference."""
-    return _features(spark, base).select(*KEYS, "gas_temp_ratio", "temp_hum_diff")
+    return features.complete_readings(read_readings(spark, base)).select(*KEYS, "gas_temp_ratio", "temp_hum_diff")
 
 
 def anomaly_feature_table(spark: SparkSession, base: str) -> DataFrame:
@@ -109,7 +109,7 @@ def _flagged(spark, base):
 
 def anomaly_rate(spark: SparkSession, base: str) -> DataFrame:
     """Share of flagged readings per channel, with the z-score flag."""
-    return anomaly.anomaly_rate(_flagged(spark, base))
+    return anomaly.anomaly_rate(features.zscore_flag(features.complete_readings(read_readings(spark, base))))
 
 
 def _flag_sql(s: str) -> str:

@@ -39,9 +39,9 @@ def spark(tmp_path_factory) -> SparkSession:
 @pytest.fixture()
 def small_slices(spark):
     """Cut series into tiny slices and blocks so that tests cross slice and block borders."""
-    keys = ("silokit.series.segmentRows", "silokit.series.blockRows")
+    keys = ("silokit.series.sliceSeconds", "silokit.series.blockRows")
     old = {k: spark.conf.get(k, None) for k in keys}
-    spark.conf.set("silokit.series.segmentRows", "7")
+    spark.conf.set("silokit.series.sliceSeconds", "28800")
     spark.conf.set("silokit.series.blockRows", "80")
     yield
     for k, v in old.items():

@@ -44,6 +44,7 @@ def test_worked_cases(spark):
 
 @pytest.mark.parametrize("seed", [1, 2, 3])
 def test_random_series_across_slices(spark, small_slices, seed):
+    spark.conf.set("silokit.series.sliceSeconds", "400")
     rnd = random.Random(seed)
     rows, expect = [], set()
     for ch in range(4):
