@@ -155,6 +155,26 @@ SELECT category, count(*) AS anomalies FROM ({CLASSIFY_ANOMALIES_SQL}) c GROUP B
 """
 
 
+def fermentation_watch(spark: SparkSession, base: str) -> DataFrame:
+    """Early spoilage warnings: gas creeps up while temperature rises and humidity falls."""
+    return anomaly.fermentation_stretches(clean.drop_incomplete(read_readings(spark, base)))
+
+
+FERMENTATION_WATCH_SQL = f"""
+WITH b AS (
+  SELECT channel_id, time_bucket(INTERVAL 20 MINUTE, CAST(ts AS TIMESTAMP)) AS bin, avg(gas_value) AS g,
+    avg(temperature) AS t, avg(humidity) AS h, max(gas_value) AS peak
+  FROM ({COMPLETE_SQL}) c GROUP BY ALL),
+w AS (
+  SELECT n.*, p.g AS g0, n.bin - INTERVAL 20 MINUTE * row_number() OVER (PARTITION BY n.channel_id ORDER BY n.bin) AS s
+  FROM b n JOIN b p ON p.channel_id = n.channel_id AND p.bin = n.bin - INTERVAL 2 HOUR
+  WHERE n.g - p.g > 1e-9 AND n.t - p.t > 1e-9 AND p.h - n.h > 1e-9 AND n.g > 54 AND n.peak <= 90)
+SELECT channel_id, min(bin) AS start_ts, max(bin) AS end_ts, count(*) AS bins, arg_min(g0, bin) AS gas_before,
+  arg_max(g, bin) AS gas_last
+FROM w GROUP BY channel_id, s
+"""
+
+
 # Sequence-model inputs -------------------------------------------------------------------------
 
 def _model_rows(spark, base):

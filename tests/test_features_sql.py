@@ -29,6 +29,7 @@ CASES = [
     (P.lstm_training_examples, P.LSTM_TRAINING_EXAMPLES_SQL, K),
     (P.forecast_errors, P.FORECAST_ERRORS_SQL, ["channel_id", "metric"]),
     (P.mold_risk, P.MOLD_RISK_SQL, ["channel_id"]),
+    (P.fermentation_watch, P.FERMENTATION_WATCH_SQL, ["channel_id", "start_ts"]),
 ]
 
 
@@ -58,6 +59,16 @@ def test_rolling_worked_case(spark):
     assert [r.gas_value_rate for r in out] == [0, 2, 8, 30, 0]
 
 
+def test_fermentation_worked_case(spark):
+    t0 = dt.datetime(2026, 2, 1)
+    bins = [(0, 50.0), (20, 50.0), (120, 60.0), (140, 61.0), (160, 62.0), (240, 70.0), (260, 95.0)]
+    rows = [(1, t0 + dt.timedelta(minutes=m), 20.0 + m / 100, 60.0 - m / 100, g) for m, g in bins]
+    df = spark.createDataFrame(rows, "channel_id long, ts timestamp, temperature double, humidity double, gas_value double")
+    got = anomaly.fermentation_stretches(df).orderBy("start_ts").collect()
+    minutes = [((r.start_ts - t0).seconds // 60, (r.end_ts - t0).seconds // 60, r.bins, r.gas_before, r.gas_last) for r in got]
+    assert minutes == [(120, 140, 2, 50.0, 61.0), (240, 240, 1, 60.0, 70.0)]
+
+
 def test_category_worked_cases(spark):
     df = spark.createDataFrame(
         [(55.0, 6.0, 51.0, 0.0, 0.0, 0.0, 1), (54.0, -20.0, 51.0, 0.0, 0.0, 0.0, 1)],
