@@ -132,9 +132,9 @@ def deduplicated(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each class: that with the smallest ``doc_id``, of several such any."""
     found = classes(docs)
     first = (found.where(F.col("doc_id").eqNullSafe(F.col("group_id"))).groupBy("group_id")
-             .agg(F.min("text_hash").alias("_hash")).withColumnRenamed("group_id", "_id"))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
-    return docs.join(first, same).dropDuplicates(["_id", "_hash"]).select(*docs.columns)
+             .agg(F.min("text_hash").alias("text_hash")))
+    same = docs["doc_id"].eqNullSafe(first["group_id"]) & (F.xxhash64(docs["text"]) == first["text_hash"])
+    return docs.join(first, same, "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:

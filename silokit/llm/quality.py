@@ -2,8 +2,8 @@
 
 Lines are normalised and hashed, and each is counted over the distinct documents of its host.
 Copies of one text, exact or nearly so, count as one document: their other lines share the smallest
-hash of three neighbouring words. Lines in more documents than the limit are taken out as boilerplate, and
-a document is rejected when too few of its words are left.
+hash of three neighbouring words. Lines in more documents than the limit are taken out of the texts as
+boilerplate, and a document is rejected when too few of its words are left.
 """
 
 from __future__ import annotations
@@ -66,12 +66,16 @@ def _with_documents(lines: Column, windows: Column) -> Column:
     return let(F.aggregate(lines, start, step, lambda done: done["lines"]), name)
 
 
+def _line_hash(line: Column) -> Column:
+    """Hash of a line in lower case, with blanks, punctuation and digits as one blank."""
+    return F.xxhash64(F.regexp_replace(F.lower(line), r"[\s\p{Punct}\d]+", " "))
+
+
 def _statistics(text: Column) -> Column:
     """Struct of a text's counts and its lines (hash, words, document)."""
     words = F.array_remove(F.split(text, BLANKS), "")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    normal = lambda line: F.regexp_replace(F.lower(line), r"[\s\p{Punct}\d]+", " ")
-    hashed = lambda line: F.struct(F.xxhash64(normal(line)).alias("line"),
+    hashed = lambda line: F.struct(_line_hash(line).alias("line"),
                                    F.size(F.array_remove(F.split(line, BLANKS), "")).alias("words"))
 
     def of_words(w: Column) -> Column:
@@ -91,8 +95,9 @@ def _statistics(text: Column) -> Column:
 def assess(docs: DataFrame) -> DataFrame:
     """Every row of ``docs`` (``doc_id``, ``text``, ``source``) with its counts and verdict.
 
-    Returns ``doc_id``, ``text_hash``, the counts, ``boilerplate_words`` (in lines above the
-    limit), ``base_failed`` and ``kept``. A null text has no words; rows without a source form one
+    Returns ``doc_id``, ``text_hash``, ``host`` (hash of the source), the counts, ``boilerplate``
+    (hashes of the lines above the limit, with the host; null if none), ``boilerplate_words`` (the
+    words in them), ``base_failed`` and ``kept``. A null text has no words; rows without a source form one
     host. Repeated rows each give a row.
     """
     s = _statistics(F.coalesce("text", F.lit("")))
@@ -104,19 +109,33 @@ def assess(docs: DataFrame) -> DataFrame:
         "row_id", "l.document", F.xxhash64("host", "l.line").alias("line"), "l.words")
     frequent = (lines.select("line", "document").distinct().groupBy("line").count()
                 .where(F.col("count") > LINE_DOCUMENTS).select("line"))
-    lost = lines.join(frequent, "line").groupBy("row_id").agg(F.sum("words").alias("boilerplate_words"))
+    lost = lines.join(frequent, "line").groupBy("row_id").agg(
+        F.sum("words").alias("boilerplate_words"), F.collect_set("line").alias("boilerplate"))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     left = F.col("n_words") - F.col("boilerplate_words")
-    return (rows.drop("lines", "host").join(lost, "row_id", "left").drop("row_id")
+    return (rows.drop("lines").join(lost, "row_id", "left").drop("row_id")
             .fillna(0, ["boilerplate_words"]).withColumn("base_failed", failed)
             .withColumn("kept", ~failed & (left >= LEAST_LEFT * F.col("n_words"))))
 
 
 def accepted(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that pass all rules, unchanged."""
-    rejected = assess(docs).where(~F.col("kept")).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
-    return docs.join(rejected, F.col("doc_id").eqNullSafe(F.col("_id"))
-                     & (F.xxhash64("text") == F.col("_hash")), "left_anti")
+    """The rows of ``docs`` that pass all rules, without the lines above the limit.
+
+    Where lines are taken out, ``n_chars`` is counted anew; everything else stays as it is.
+    """
+    found = assess(docs).where(~F.col("kept") | F.col("boilerplate").isNotNull()).dropDuplicates(["doc_id", "text_hash", "host"])
+    text, host = docs["text"], F.xxhash64(docs["source"])
+    same = (docs["doc_id"].eqNullSafe(found["doc_id"]) & (F.xxhash64(text) == found["text_hash"]) & (host == found["host"]))
+    own = lambda line: ~F.array_contains(found["boilerplate"], F.xxhash64(host, _line_hash(line)))
+    rest = F.when(found["boilerplate"].isNull(), text).otherwise(F.array_join(F.filter(F.split(text, "\n"), own), "\n"))
+    columns = [rest.alias("text") if c == "text" else docs[c] for c in docs.columns]
+    out = docs.join(found, same, "left").where(found["kept"].isNull() | found["kept"])
+    if "n_chars" not in docs.columns:
+        return out.select(*columns)
+    changed = found["boilerplate"].isNotNull().alias("changed")
+    whole = out.select(F.struct(*columns).alias("doc"), changed)
+    chars = F.when(F.col("changed"), F.length("doc.text").cast("long")).otherwise(F.col("doc.n_chars")).alias("n_chars")
+    return whole.select(*(chars if c == "n_chars" else F.col("doc")[c].alias(c) for c in docs.columns))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

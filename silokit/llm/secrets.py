@@ -28,8 +28,8 @@ CANDIDATE = ("random", "[A-Za-z0-9+/_=-]{20,}", 0, 20)
 SYMBOLS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 #: Least log-likelihood ratio of a secret, in nats.
 MARGIN = 8.0
-#: Labelled strings of each class that training reads at most.
-TRAINING_STRINGS = 20_000
+#: Random strings made for training, and documents whose words are the ordinary ones.
+TRAINING_STRINGS, TRAINING_DOCUMENTS = 20_000, 200
 MASK = "[secret]"
 
 
@@ -86,8 +86,8 @@ def _spans(text: Column, kind: str, pattern: str, group: int, least: int) -> Col
     return F.when(text.rlike(pattern), all_spans).otherwise(none)
 
 
-def find(docs: DataFrame, model: list[float]) -> DataFrame:
-    """Adds ``secrets``: the spans of every secret in ``text``, by start and then kind.
+def find(docs: DataFrame, model: list[float], name: str = "secrets") -> DataFrame:
+    """Adds the column ``name``: the spans of every secret in ``text``, by start and then kind.
 
     All other columns stay as they are; a null text has no secrets. Spans of the patterns may
     overlap with each other and with those of the character models.
@@ -96,21 +96,21 @@ def find(docs: DataFrame, model: list[float]) -> DataFrame:
     # a run of hexadecimal digits that is too short cannot hold a longer one
     fixed = [_spans(text, k, "[0-9a-f]{24,}" if k == "hex" else p, g, n) for k, p, g, n in PATTERNS]
     random = F.filter(_spans(text, *CANDIDATE), lambda s: log_ratio(s["text"], model) >= MARGIN)
-    return docs.withColumn("secrets", F.sort_array(F.concat(*fixed, random)))
+    return docs.withColumn(name, F.sort_array(F.concat(*fixed, random)))
 
 
 def labelled_strings(docs: DataFrame) -> DataFrame:
-    """Training strings (``text``, ``random``), up to TRAINING_STRINGS of each class.
+    """Training strings (``text``, ``random``) of both classes.
 
-    Random ones are digests in hexadecimal and base 64; ordinary ones are words of the first
-    documents by hash, where fixed patterns find nothing.
+    Random ones are TRAINING_STRINGS digests in hexadecimal and base 64; ordinary ones are all words
+    of the first TRAINING_DOCUMENTS documents by hash, but for those that assign a secret.
     """
     digest = F.sha2(F.col("id").cast("string"), 256)
     random = docs.sparkSession.range(TRAINING_STRINGS).select(
         F.when(F.col("id") % 2 == 0, digest).otherwise(F.base64(F.unhex(digest))).alias("text"),
         F.lit(True).alias("random"))
     chosen = (docs.select("doc_id").where("doc_id is not null").distinct()
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_STRINGS // 100))
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS))
     words = F.explode(F.regexp_extract_all("text", F.lit(r"\b[A-Za-z]+([_-]?[A-Za-z]+)*[0-9]{0,3}\b"), F.lit(0)))
     ordinary = (docs.join(F.broadcast(chosen), "doc_id", "left_semi")
                 .where(~F.col("text").rlike(ASSIGNED)).select(words.alias("text"), F.lit(False).alias("random")))
@@ -122,7 +122,9 @@ def redacted(docs: DataFrame, model: list[float]) -> DataFrame:
 
     Overlapping secrets are replaced together, and a null text stays null.
     """
-    text = F.col("text")
+    text, spans = F.col("text"), "secrets"
+    while spans in docs.columns:
+        spans += "_found"
     empty = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
 
     def step(done, s):
@@ -131,11 +133,11 @@ def redacted(docs: DataFrame, model: list[float]) -> DataFrame:
         return F.struct(F.greatest(done["at"], s["end"]).alias("at"),
                         F.when(fresh, F.concat(done["out"], gap, F.lit(MASK))).otherwise(done["out"]).alias("out"))
 
-    clean = F.aggregate("secrets", empty, step,
+    clean = F.aggregate(spans, empty, step,
                         lambda d: F.concat(d["out"], text.substr(d["at"] + 1, F.length(text))))
-    out = find(docs, model).withColumn("text", F.when(F.size("secrets") > 0, clean).otherwise(text))
+    out = find(docs, model, spans).withColumn("text", F.when(F.size(spans) > 0, clean).otherwise(text))
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.when(F.size("secrets") > 0, F.length("text").cast("long"))
+        out = out.withColumn("n_chars", F.when(F.size(spans) > 0, F.length("text").cast("long"))
                              .otherwise(F.col("n_chars")))
     return out.select(*docs.columns)
 
