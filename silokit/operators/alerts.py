@@ -98,3 +98,18 @@ def throttle_uploads(df: DataFrame, seconds: float = C.UPLOAD_INTERVAL_S) -> Dat
     """Readings a device uploads when it sends at most once per ``seconds``; the others are lost."""
     held = clean.hold_last_valid(df)
     return throttle.rate_limit(held, None, seconds).where("sent").drop("sent")
+
+
+def incidents(df: DataFrame, seconds: float = C.ALERT_COOLDOWN_S) -> DataFrame:
+    """One row per unbroken run of a channel's alert readings: when it began and ended, its worst
+    status and peaks, and how many notifications the shared cooldown let through."""
+    safe = F.col("status") == C.SAFE
+    runs = series.scan(with_device_state(df), following={"end_ts": F.when(safe, F.col("ts"))},
+                       totals={"run": F.when(safe, 1)})
+    flagged = throttle.rate_limit(runs.drop(series.SEG), F.col("status") != C.SAFE, seconds)
+    by_priority = F.array_position(F.array(*[F.lit(s) for s in C.NOTICE]), F.col("status"))
+    return (flagged.groupBy("channel_id", "run").agg(
+        F.min_by("entry_id", F.struct("ts", "entry_id")).alias("first_entry_id"), F.min("ts").alias("start_ts"),
+        F.min("end_ts").alias("end_ts"), F.count("*").alias("readings"), F.min_by("status", by_priority).alias("worst"),
+        F.max("gas_value").alias("peak_gas"), F.max("held_humidity").alias("peak_humidity"),
+        F.count_if("sent").alias("notifications")).drop("run"))

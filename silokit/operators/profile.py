@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from silokit import config as C
@@ -72,3 +72,24 @@ def missing_report(df: DataFrame, sensors: Sequence[str] = C.PROFILE_SENSORS,
     return (long.where(F.col("missing") >= 1)
             .select(key, "sensor", "missing", "rows",
                     (F.lit(100.0) * F.col("missing") / F.col("rows")).alias("pct")))
+
+
+def missing_runs(entries: DataFrame, block: int = 1 << 20) -> DataFrame:
+    """Runs of entry numbers missing between a channel's known ones (``channel_id``, ``entry_id``,
+    ``ts``; one row per number), with the times of the known entries around them.
+
+    Neighbours are found within blocks of numbers, and between blocks from one row per block, so
+    that no task holds a whole channel.
+    """
+    known = entries.where("entry_id is not null").select(
+        "channel_id", F.floor(F.col("entry_id") / block).alias("block"), F.struct("entry_id", "ts").alias("here"))
+    inside = Window.partitionBy("channel_id", "block").orderBy("here.entry_id")
+    ends = known.groupBy("channel_id", "block").agg(F.min_by("here", "here.entry_id").alias("here"),
+                                                    F.max_by("here", "here.entry_id").alias("last"))
+    between = Window.partitionBy("channel_id").orderBy("block")
+    pairs = (known.select("channel_id", "here", F.lag("here").over(inside).alias("before"))
+             .union(ends.select("channel_id", "here", F.lag("last").over(between).alias("before"))))
+    first, last = F.col("before.entry_id") + 1, F.col("here.entry_id") - 1
+    return pairs.where(first <= last).select(
+        "channel_id", first.alias("first_missing"), last.alias("last_missing"), (last - first + 1).alias("missing"),
+        F.col("before.ts").alias("from_ts"), F.col("here.ts").alias("to_ts"))

@@ -343,6 +343,28 @@ ALERT_NOTIFICATIONS_SQL = _cooldown_sql(
     "WHEN 'HIGH HUMIDITY ALERT!' THEN 'CLIMATE' ELSE 'SECURITY' END AS notice")
 
 
+def incident_log(spark: SparkSession, base: str) -> DataFrame:
+    """The fleet's incidents: unbroken runs of alert readings, with their peaks and notifications."""
+    return alerts.incidents(read_readings(spark, base))
+
+
+INCIDENT_LOG_SQL = f"""
+WITH r AS (
+  SELECT *, count(*) FILTER (WHERE status = 'SAFE') OVER (PARTITION BY channel_id ORDER BY ts, entry_id
+      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run,
+    first_value(CASE WHEN status = 'SAFE' THEN ts END IGNORE NULLS) OVER (PARTITION BY channel_id ORDER BY ts, entry_id
+      ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS end_ts
+  FROM ({STATUS_SQL}) s)
+SELECT r.channel_id, first(r.entry_id ORDER BY r.ts, r.entry_id) AS first_entry_id, min(r.ts) AS start_ts,
+  min(r.end_ts) AS end_ts, count(*) AS readings,
+  CASE WHEN bool_or(r.status = 'SPOILAGE ALERT!') THEN 'SPOILAGE ALERT!'
+    WHEN bool_or(r.status = 'HIGH HUMIDITY ALERT!') THEN 'HIGH HUMIDITY ALERT!' ELSE 'INTRUDER DETECTED!' END AS worst,
+  max(r.gas_value) AS peak_gas, max(r.held_humidity) AS peak_humidity, count(a.entry_id) AS notifications
+FROM r LEFT JOIN ({ALERT_COOLDOWN_SQL}) a ON a.channel_id = r.channel_id AND a.entry_id = r.entry_id
+WHERE r.status <> 'SAFE' GROUP BY r.channel_id, r.run
+"""
+
+
 def throttle_uploads(spark: SparkSession, base: str) -> DataFrame:
     """Readings uploaded under the 20-second upload throttle."""
     return alerts.throttle_uploads(read_readings(spark, base)).select(

@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from silokit.operators import profile
 from silokit.plans import ingest as P
 from silokit.sources import feed
 from tests.oracle import compare
@@ -17,6 +19,7 @@ CASES = [
     (P.ingest_feed, P.INGEST_FEED_SQL, ["channel_id", "entry_id"]),
     (P.feed_ingest_profile, P.FEED_INGEST_PROFILE_SQL, ["channel_id"]),
     (P.merge_feed_into_archive, P.MERGE_FEED_INTO_ARCHIVE_SQL, ["channel_id", "entry_id"]),
+    (P.backfill_plan, P.BACKFILL_PLAN_SQL, ["channel_id", "first_missing"]),
     (P.export_readings_snapshot, P.EXPORT_READINGS_SNAPSHOT_SQL, ["channel_id", "entry_id"]),
 ]
 
@@ -59,3 +62,26 @@ def test_ingest_leaves_its_tables(spark, data_root, tmp_path):
     assert readings.count() == spark.read.parquet(str(tmp_path / "out/readings")).count() > 0
     coverage = spark.read.parquet(str(tmp_path / "out/time_coverage"))
     assert coverage.count() == readings.where("ts is not null").select("channel_id").distinct().count()
+
+
+def test_merge_writes_changed_blocks_only(spark, data_root, tmp_path):
+    base, table = os.path.join(data_root, "sf0.001"), str(tmp_path / "readings")
+    once = P.merge_feed_into_archive(spark, base, table)
+    rows = once.count()
+    assert compare(P.merge_feed_into_archive(spark, base, table), base, P.MERGE_FEED_INTO_ARCHIVE_SQL,
+                   ["channel_id", "entry_id"]) == rows
+    assert os.listdir(table) == ["version=0"]  # the same pages change nothing
+    first = once.orderBy("entry_id", "channel_id").limit(1).withColumn("humidity", F.lit(12.5))
+    new = first.withColumn("entry_id", F.lit(10 ** 6).cast("long"))
+    after = P.merge_into_table(spark, table, first.union(new))
+    assert after.count() == rows + 1 and after.where("humidity = 12.5").count() >= 2
+    written = {d for d in os.listdir(f"{table}/version=1") if d.startswith("block=")}
+    assert written == {"block=0", f"block={10 ** 6 // P.BLOCK_ENTRIES}"}
+
+
+def test_missing_runs_across_blocks(spark):
+    numbers = [1, 2, 5, 6, 9, 5000, None]
+    known = spark.createDataFrame([(7, n, None) for n in numbers], "channel_id long, entry_id long, ts timestamp")
+    for block in (2, 4, 1 << 20):
+        got = sorted((r.first_missing, r.last_missing, r.missing) for r in profile.missing_runs(known, block).collect())
+        assert got == [(3, 4, 2), (7, 8, 2), (10, 4999, 4990)]

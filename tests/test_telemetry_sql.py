@@ -27,6 +27,7 @@ CASES = [
     (T.alert_routing, T.ALERT_ROUTING_SQL, ["channel_id", "entry_id"]),
     (T.fleet_status_counts, T.FLEET_STATUS_COUNTS_SQL, ["channel_id", "status"]),
     (T.latest_status, T.LATEST_STATUS_SQL, ["channel_id"]),
+    (T.incident_log, T.INCIDENT_LOG_SQL, ["channel_id", "first_entry_id"]),
     (T.encode_upload, T.ENCODE_UPLOAD_SQL, ["channel_id", "entry_id"]),
 ]
 
@@ -41,7 +42,7 @@ def test_report_matches_sql(spark, data_root, dataset, fn, sql, key):
 
 def test_sliced_layout_gives_the_same_rows(spark, data_root, small_slices):
     base = os.path.join(data_root, "sf0.001")
-    for fn, sql, key in CASES[:8]:
+    for fn, sql, key in [*CASES[:8], CASES[-2]]:
         compare(fn(spark, base), base, sql, key)
 
 
