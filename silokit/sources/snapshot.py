@@ -1,7 +1,7 @@
 """Headered CSV snapshots of the readings, and the shared folder jobs write their side tables to.
 
-Every snapshot goes to a new folder named by the run's time, and a fixed ``latest`` folder is
-replaced with the same rows, so a reader of ``latest`` always sees one whole snapshot.
+Every snapshot goes to a new folder named by the run's time. Readers of the latest one take the
+newest folder whose writing has finished, so they always see one whole snapshot.
 """
 
 from __future__ import annotations
@@ -39,20 +39,21 @@ def run_stamp() -> str:
     return now.strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:8]
 
 
-def write_snapshot(df: DataFrame, folder: str, name: str = "readings", stamp: str | None = None) -> tuple[str, str]:
-    """Write ``df`` as headered CSV to ``<folder>/<name>_<stamp>`` and replace ``<folder>/<name>_latest``.
-
-    Returns the two paths. The stamped copy is written first; the latest copy is written from
-    the stamped files, so both hold the same rows even if the source changes in between.
-    """
-    stamp = stamp or run_stamp()
-    stamped = f"{folder.rstrip('/')}/{name}_{stamp}"
-    latest = f"{folder.rstrip('/')}/{name}_latest"
-    df.write.options(**CSV_OPTIONS).mode("errorifexists").csv(stamped)
-    spark = df.sparkSession
-    copy = spark.read.options(**CSV_OPTIONS).schema(df.schema).csv(stamped)
-    copy.write.options(**CSV_OPTIONS).mode("overwrite").csv(latest)
-    return stamped, latest
+def write_snapshot(df: DataFrame, folder: str, name: str = "readings", stamp: str | None = None) -> str:
+    """Write ``df`` as headered CSV to ``<folder>/<name>_<stamp>`` and return that path."""
+    path = f"{folder.rstrip('/')}/{name}_{stamp or run_stamp()}"
+    df.write.options(**CSV_OPTIONS).csv(path)
+    return path
+
+
+def latest_snapshot(spark: SparkSession, folder: str, name: str = "readings") -> str:
+    """Path of the newest finished snapshot in ``folder``."""
+    finished = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}_*/_SUCCESS")
+    system = finished.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    paths = [found.getPath().getParent().toString() for found in system.globStatus(finished)]
+    if not paths:
+        raise FileNotFoundError(f"no finished snapshot of {name} in {folder}")
+    return max(paths)
 
 
 def read_snapshot(spark: SparkSession, path: str, schema: T.StructType = SNAPSHOT_SCHEMA) -> DataFrame:
