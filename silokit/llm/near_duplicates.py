@@ -7,10 +7,14 @@ at a small edit distance mostly do. Each text has several sketches, every one in
 form.
 
 Texts with a common sketch are not paired with each other but each with the first of them, which
-keeps the pairs linear in the texts. In the long forms' groups the first text is hardly ever one
-that shares no more than a passage, so a pair of near-duplicates meets in some group. Candidates are
-verified by a banded alignment: the longest run of common k-mers that stand in the same order in
-both texts, within the band that the similarity allows. Verified pairs are joined to classes.
+keeps the pairs linear in the texts. Where many texts follow one template, that first text is mostly
+a stranger to the others. So all texts that were compared are grouped once more, by what is left of
+them without the k-mers of the texts they were compared with: by every single k-mer left, and by
+sketches of these. Near-duplicates meet there in the k-mers that only they have.
+
+Candidates are verified by a banded alignment: the longest run of common k-mers that stand in the
+same order in both texts, within the band that the similarity allows. Verified pairs are joined to
+classes.
 """
 
 from __future__ import annotations
@@ -87,17 +91,36 @@ def _sketches(words: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(ends, np.concatenate([none, *keys]))
 
 
-@F.arrow_udf(T.DoubleType())
-def _similarity(first: pa.Array, second: pa.Array) -> pa.Array:
+@F.arrow_udf(T.ArrayType(T.LongType()))
+def _rest_keys(rest: pa.Array) -> pa.Array:
+    """The k-mers left of each text, and the keys of their sketches."""
+    flat, bounds = list_parts(rest)
+    keys = [np.concatenate([h, sketches(h.view(np.uint64))]) if len(h) else h
+            for h in (flat[a:b] for a, b in zip(bounds, bounds[1:]))]
+    return pa.array(keys, pa.list_(pa.int64()))
+
+
+@F.arrow_udf(T.StructType().add("similarity", T.DoubleType()).add("rest", T.ArrayType(T.LongType())))
+def _comparison(first: pa.Array, second: pa.Array) -> pa.Array:
+    """Similarity of two texts, and the k-mers of the second that the first does not have."""
     (a, at), (b, bt) = list_parts(first), list_parts(second)
-    return pa.array([similarity(kmers(a[s:t]), kmers(b[u:v])) for s, t, u, v in zip(at, at[1:], bt, bt[1:])], pa.float64())
+    scores, rests = [], []
+    for s, t, u, v in zip(at, at[1:], bt, bt[1:]):
+        x, y = kmers(a[s:t]), kmers(b[u:v])
+        scores.append(similarity(x, y))
+        rests.append(y[~np.isin(y, x)].view(np.int64))
+    return pa.StructArray.from_arrays([pa.array(scores, pa.float64()), pa.array(rests, pa.list_(pa.int64()))],
+                                      ["similarity", "rest"])
 
 
-def _verified(docs: DataFrame, rows: DataFrame) -> DataFrame:
-    """Pairs (``a``, ``b``) of different texts that are near-duplicates."""
-    keys = rows.select("text_id", F.explode("sketches").alias("key"))
+def _pairs(keys: DataFrame) -> DataFrame:
+    """Pairs (``a``, ``b``) of the first text of each ``key`` with every other text of that key."""
     groups = keys.groupBy("key").agg(F.min("text_id").alias("a"), F.max("text_id").alias("z")).where("a < z").select("key", "a")
-    pairs = stored(keys.join(groups, "key").where("a < text_id").select("a", F.col("text_id").alias("b")).distinct(), "pairs")
+    return keys.join(groups, "key").where("a < text_id").select("a", F.col("text_id").alias("b")).distinct()
+
+
+def _compared(docs: DataFrame, rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs with their ``similarity``, and the k-mers of ``b`` that ``a`` does not have (``rest``)."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("text_id")).distinct()
     chosen = (rows.join(wanted, "text_id").groupBy("text_id").agg(F.min(F.struct("doc_id", "text_hash")).alias("r"))
               .select("text_id", "r.*"))
@@ -105,8 +128,26 @@ def _verified(docs: DataFrame, rows: DataFrame) -> DataFrame:
              .join(chosen, "text_hash").where(F.col("_id").eqNullSafe(F.col("doc_id"))).select("text_id", "text"))
     first = texts.select(F.col("text_id").alias("a"), F.col("text").alias("text_a"))
     second = texts.select(F.col("text_id").alias("b"), F.col("text").alias("text_b"))
-    score = _similarity(word_hashes(F.col("text_a")), word_hashes(F.col("text_b")))
-    return pairs.join(second, "b").join(first, "a").where(score >= SIMILARITY).select("a", "b").distinct()
+    found = _comparison(word_hashes(F.col("text_a")), word_hashes(F.col("text_b")))
+    return stored(pairs.join(second, "b").join(first, "a").select("a", "b", found.alias("found")).select("a", "b", "found.*"),
+                  "compared")
+
+
+def _verified(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """Pairs (``a``, ``b``) of different texts that are near-duplicates."""
+    pairs = stored(_pairs(rows.select("text_id", F.explode("sketches").alias("key"))), "pairs")
+    once = _compared(docs, rows, pairs)
+    rest = F.reduce(F.collect_list("rest"), F.lit(None).cast("array<bigint>"),
+                    lambda left, new: F.coalesce(F.array_intersect(left, new), new))
+    left = once.groupBy(F.col("b").alias("text_id")).agg(rest.alias("rest"))
+    keys = stored(left.select("text_id", F.explode(_rest_keys("rest")).alias("key")), "rest-keys")
+    sizes = rows.select("text_id", "n_kmers").distinct()
+    a, b = (sizes.select(F.col("text_id").alias(x), F.col("n_kmers").alias(f"n_{x}")) for x in "ab")
+    # texts of too different lengths cannot be near-duplicates
+    more = (_pairs(keys).join(pairs, ["a", "b"], "left_anti").join(a, "a").join(b, "b")
+            .where(F.least("n_a", "n_b") >= SIMILARITY * F.greatest("n_a", "n_b")).select("a", "b"))
+    again = _compared(docs, rows, stored(more, "pairs"))
+    return once.union(again).where(F.col("similarity") >= SIMILARITY).select("a", "b").distinct()
 
 
 def classes(docs: DataFrame) -> DataFrame:
@@ -118,6 +159,7 @@ def classes(docs: DataFrame) -> DataFrame:
     """
     words = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), word_hashes(F.col("text")).alias("words"))
     rows = stored(words.select("doc_id", "text_hash", F.xxhash64("words").alias("text_id"),
+                               F.greatest(F.size("words") - WORDS + 1, F.lit(1)).alias("n_kmers"),
                                _sketches("words").alias("sketches")), "sketches")
     roots = components(_verified(docs, rows))
     ids = rows.groupBy("text_id").agg(F.min("doc_id").alias("first"))

@@ -49,6 +49,18 @@ def test_classes_equal_brute_force(spark):
     assert sorted(r.doc_id for r in near_duplicates.deduplicated(docs.union(docs)).collect()) == sorted(set(root))
 
 
+@pytest.mark.parametrize("common", [170, 175])  # of 200 k-mers, so that strangers have a similarity of 0.74 or 0.78
+def test_twins_in_a_family_of_one_template(spark, common):
+    rng, rows = random.Random(5), []
+    template, twins = _texts(rng, 1, common + 4)[0], 150
+    for _ in range(twins):
+        both = _texts(rng, 1, 180 - common)[0]  # with these, twins share 180 k-mers
+        rows += [f"{template} {both} {own}" for own in _texts(rng, 2, 20)]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    got = {r.doc_id: r.group_id for r in near_duplicates.classes(docs).collect()}
+    assert got == {i: i - i % 2 for i in range(2 * twins)}
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(1, 60)] + [(100, 101), (103, 101)], "a long, b long")
     assert {r.node: r.root for r in components(edges).collect()} == {i: 1 for i in range(1, 61)} | {100: 100, 101: 100, 103: 100}
