@@ -7,11 +7,14 @@ Documents are dealt into batches. Each batch asks for the counts of its differen
 hashed into the parts of the count table; each part adds up its n-grams over all batches and
 answers; and each batch joins the answers to its documents' n-grams and sums them up. A frequent
 n-gram so moves once for a batch, not once for each place, and no part or batch grows with the
-corpus.
+corpus. Hashes move in order, as the steps between them, and answers as the counts in other batches,
+which are mostly 0; both take much less room than whole numbers.
 """
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +23,7 @@ from pyspark.sql import functions as F
 from silokit.llm.tables import read
 from silokit.llm.words import runs, word_hashes
 
-ORDER, DISCOUNT = 2, 0.4
+ORDER, DISCOUNT = 3, 0.4
 BATCH_CHARS = 4_000_000
 
 
@@ -34,6 +37,20 @@ def _different(batch: pd.DataFrame, order: int) -> tuple[np.ndarray, np.ndarray]
     return np.unique(np.concatenate([np.zeros(0, np.uint64), *grams]), return_counts=True)
 
 
+def _steps(ordered: np.ndarray, start: np.uint64) -> bytes:
+    """Ascending numbers from ``start`` on as their steps, each in as many bytes as the largest needs."""
+    steps = np.diff(ordered, prepend=start).astype("<u8")
+    width = max(1, (int(steps.max()).bit_length() + 7) // 8)
+    return bytes([width]) + steps.view(np.uint8).reshape(-1, 8)[:, :width].tobytes()
+
+
+def _from_steps(data: bytes, start: np.uint64) -> np.ndarray:
+    width = data[0]
+    steps = np.zeros(((len(data) - 1) // width, 8), np.uint8)
+    steps[:, :width] = np.frombuffer(data, np.uint8, offset=1).reshape(-1, width)
+    return start + np.cumsum(steps.view("<u8").ravel(), dtype=np.uint64)
+
+
 def log_scores(words: np.ndarray, order: int, count) -> np.ndarray:
     """Natural logarithm of each word's score; ``count`` gives the n-grams' counts in all documents.
 
@@ -66,28 +83,28 @@ def score(docs: DataFrame, order: int = ORDER) -> DataFrame:
     batches = (docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).cast("int").alias("batch"))
                .repartition(parts, "batch").select("batch", "doc_id", word_hashes(F.col("text")).alias("words")))
 
+    def start(part: int) -> np.uint64:
+        return np.uint64((int(part) << 64) // parts)
+
     def ask(batch: pd.DataFrame) -> pd.DataFrame:
         grams, counts = _different(batch, order)
-        part = (grams % np.uint64(parts)).astype(np.int64)
-        by_part = np.argsort(part, kind="stable")
-        edges = np.searchsorted(part[by_part], np.arange(parts + 1))
-        rows = [(p, int(batch["batch"].iloc[0]), grams[at].tobytes(), counts[at].astype(np.uint32).tobytes())
-                for p in range(parts) if len(at := by_part[edges[p]:edges[p + 1]])]
+        edges = [*np.searchsorted(grams, np.array([start(p) for p in range(parts)], np.uint64)), len(grams)]
+        rows = [(p, int(batch["batch"].iloc[0]), _steps(grams[a:b], start(p)), zlib.compress(counts[a:b].astype(np.uint32), 1))
+                for p, (a, b) in enumerate(zip(edges, edges[1:])) if a < b]
         return pd.DataFrame(rows, columns=["part", "batch", "grams", "counts"])
 
     def answer(part: pd.DataFrame) -> pd.DataFrame:
-        grams = np.frombuffer(b"".join(part["grams"]), np.uint64)
-        _, which = np.unique(grams, return_inverse=True)
-        total = np.bincount(which, np.frombuffer(b"".join(part["counts"]), np.uint32))[which].astype(np.int64)
-        ends = np.cumsum(part["grams"].str.len().to_numpy() // 8)[:-1]
+        grams = [_from_steps(g, start(p)) for p, g in zip(part["part"], part["grams"])]
+        own = np.frombuffer(b"".join(map(zlib.decompress, part["counts"])), np.uint32)
+        _, which = np.unique(np.concatenate(grams), return_inverse=True)
+        others = np.bincount(which, own)[which].astype(np.int64) - own
+        ends = np.cumsum([len(g) for g in grams])[:-1]
         return pd.DataFrame({"batch": part["batch"], "part": part["part"],
-                             "counts": [t.tobytes() for t in np.split(total, ends)]})
+                             "counts": [zlib.compress(t, 1) for t in np.split(others, ends)]})
 
     def join(batch: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        grams, _ = _different(batch, order)
-        by_part = np.argsort(grams % np.uint64(parts), kind="stable")
-        total = np.empty(len(grams), np.int64)
-        total[by_part] = np.frombuffer(b"".join(answers.sort_values("part")["counts"]), np.int64)
+        grams, own = _different(batch, order)
+        total = own + np.frombuffer(b"".join(map(zlib.decompress, answers.sort_values("part")["counts"])), np.int64)
         scores = [log_scores(w, order, lambda g: total[np.searchsorted(grams, g)]).mean() if len(w) else None
                   for w in batch["words"]]
         return pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "n_words": batch["words"].str.len(),
@@ -100,5 +117,5 @@ def score(docs: DataFrame, order: int = ORDER) -> DataFrame:
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Score of every document under the bigram model of all the others."""
+    """Score of every document under the trigram model of all the others."""
     return score(read(spark, folder, "documents"))

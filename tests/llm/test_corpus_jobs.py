@@ -72,18 +72,23 @@ def test_scores_equal_plain_counts(spark, monkeypatch):
     texts = [" ".join(rng.choices(["the", "of", "a", *(f"w{i}" for i in range(30))], k=rng.randint(1, 40))) for _ in range(60)]
     texts += [texts[0], None, "", "unheard"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    counts = [[Counter(zip(*((t or "").split()[k:] for k in range(n)))) for n in (1, 2)] for t in texts]
-    all_1, all_2 = (sum((c[k] for c in counts), Counter()) for k in (0, 1))
+    counts = [[Counter(zip(*((t or "").split()[k:] for k in range(n)))) for n in (1, 2, 3)] for t in texts]
+    all_1, all_2, all_3 = (sum((c[k] for c in counts), Counter()) for k in (0, 1, 2))
     for r in scoring.score(docs).collect():
-        words, (own_1, own_2) = (texts[r.doc_id] or "").split(), counts[r.doc_id]
+        words, (own_1, own_2, own_3) = (texts[r.doc_id] or "").split(), counts[r.doc_id]
         total, want = sum(all_1.values()) - len(words), []
         for i, w in enumerate(words):
             pair = (words[i - 1], w)
             seen = all_2[pair] - own_2[pair] if i else 0
-            if seen:
-                want.append(math.log(seen / max(seen, all_1[pair[:1]] - own_1[pair[:1]])))
+            three = tuple(words[i - 2:i + 1]) if i > 1 else None
+            longest = all_3[three] - own_3[three] if three else 0
+            discount = 0.4 if i > 1 else 1
+            if longest:
+                want.append(math.log(longest / (all_2[three[:2]] - own_2[three[:2]])))
+            elif seen:
+                want.append(math.log(discount * seen / max(seen, all_1[pair[:1]] - own_1[pair[:1]])))
             else:
-                want.append(math.log((0.4 if i else 1) * max(1, all_1[(w,)] - own_1[(w,)]) / total))
+                want.append(math.log(discount * (0.4 if i else 1) * max(1, all_1[(w,)] - own_1[(w,)]) / total))
         assert r.n_words == len(words)
         assert r.score is None if not words else math.isclose(r.score, sum(want) / len(want), rel_tol=1e-9)
 
