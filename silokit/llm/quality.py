@@ -1,9 +1,10 @@
 """Quality rules: statistics of each text, and how often its lines stand in other documents.
 
-Lines are normalised and hashed, and each is counted over the distinct documents of its host.
-Copies of one text, exact or nearly so, count as one document: their other lines share the smallest
-hash of three neighbouring words. Lines in more documents than the limit are taken out of the texts as
-boilerplate, and a document is rejected when too few of its words are left.
+Lines are normalised and hashed, and each is counted over the distinct texts of its host. Where a
+line passes the limit, texts are counted again by what they hold besides such lines: texts with
+nearly nothing of their own are copies of one text, exact or nearly so, and count as one document.
+Lines in more documents than the limit are taken out of the texts as boilerplate, and a document is
+rejected when too few of its words are left.
 """
 
 from __future__ import annotations
@@ -21,6 +22,9 @@ LEAST_WORDS, MOST_REPEATED = 50, 50
 #: without the lines above that limit.
 LINE_DOCUMENTS, LEAST_LEFT = 100, 0.3
 WINDOW = 3
+#: Least share of a text's words in lines of its own that makes it a document besides its near copies,
+#: and the window hashes of a line by which a changed line is known again.
+LEAST_OWN, LINE_WINDOWS = 0.05, 3
 
 
 def repeated_words(windows: Column) -> Column:
@@ -46,24 +50,18 @@ def repeated_words(windows: Column) -> Column:
     return let(windows, count)
 
 
-def _with_documents(lines: Column, windows: Column) -> Column:
-    """Adds to each line (``line``, ``words``) the smallest window hash of the text's other lines."""
-    line = "array<struct<line:bigint,words:int,least:bigint>>"
+def _with_windows(lines: Column, windows: Column) -> Column:
+    """Adds to each line (``line``, ``words``) the smallest hashes of its windows (``least``)."""
+    line = "array<struct<line:bigint,words:int,least:array<bigint>>>"
 
     def step(done: Column, x: Column) -> Column:
-        own = F.array_min(F.slice(windows, done["at"] + 1, F.greatest(x["words"] - WINDOW + 1, F.lit(1))))
+        own = F.slice(F.sort_array(F.slice(windows, done["at"] + 1, F.greatest(x["words"] - WINDOW + 1, F.lit(0)))), 1, LINE_WINDOWS)
         return F.struct((done["at"] + x["words"]).alias("at"), F.array_append(done["lines"], F.struct(
-            x["line"].alias("line"), x["words"].alias("words"), F.coalesce(own, x["line"]).alias("least"))).alias("lines"))
-
-    def name(found: Column) -> Column:
-        least = F.array_min(found["least"])
-        second = F.coalesce(F.array_min(F.filter(found["least"], lambda x: x != least)), least)
-        return let(F.struct(least.alias("a"), second.alias("b")), lambda m: F.transform(found, lambda x: F.struct(
             x["line"].alias("line"), x["words"].alias("words"),
-            F.when(x["least"] == m["a"], m["b"]).otherwise(m["a"]).alias("document"))))
+            F.when(x["words"] < WINDOW, F.array(x["line"])).otherwise(own).alias("least"))).alias("lines"))
 
     start = F.struct(F.lit(0).alias("at"), F.array().cast(line).alias("lines"))
-    return let(F.aggregate(lines, start, step, lambda done: done["lines"]), name)
+    return F.aggregate(lines, start, step, lambda done: done["lines"])
 
 
 def _line_hash(line: Column) -> Column:
@@ -72,7 +70,7 @@ def _line_hash(line: Column) -> Column:
 
 
 def _statistics(text: Column) -> Column:
-    """Struct of a text's counts and its lines (hash, words, document)."""
+    """Struct of a text's counts and its lines (hash, words, smallest window hashes)."""
     words = F.array_remove(F.split(text, BLANKS), "")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     hashed = lambda line: F.struct(_line_hash(line).alias("line"),
@@ -88,10 +86,35 @@ def _statistics(text: Column) -> Column:
             F.regexp_count(text, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
             (F.size(ls) - F.size(F.array_distinct(ls))).cast("long").alias("n_dup_lines"),
             repeated_words(h).alias("n_repeat_words"),
-            _with_documents(F.transform(ls, hashed), h).alias("lines"))))
+            _with_windows(F.transform(ls, hashed), h).alias("lines"))))
     return let(words, of_words)
 
 
+def _boilerplate(rows: DataFrame) -> DataFrame:
+    """Places (``row_id``, ``line``, ``words``) of the lines in more documents than the limit."""
+    lines = rows.select("row_id", "host", "text_hash", "n_words", F.explode("lines").alias("l")).select(
+        "row_id", "host", "text_hash", "n_words", F.xxhash64("host", "l.line").alias("line"), "l.words", "l.least")
+    texts = stored(lines.select("line", "text_hash").distinct().groupBy("line").agg(F.count("*").alias("texts"))
+                   .where("texts > 1"), "line-texts")
+    common = stored(texts.where(F.col("texts") > LINE_DOCUMENTS).select("line"), "common-lines")
+    places = stored(lines.join(common, "line").select("row_id", "host", "line", "words", "least"), "common-places")
+    known = stored(places.select("host", F.explode("least").alias("window")).distinct(), "common-windows")
+    others = (lines.join(places.select("row_id").distinct(), "row_id", "left_semi").join(common, "line", "left_anti")
+              .select("row_id", "host", "line", "words", "n_words", F.col("least")[0].alias("first"), F.explode("least").alias("window")))
+    # a line with a window of a common line is that line with a few words changed
+    own = (others.join(known.withColumn("changed", F.lit(1)), ["host", "window"], "left")
+           .groupBy("row_id", "line").agg(F.max("words").alias("words"), F.max("n_words").alias("n_words"),
+                                          F.min("first").alias("first"), F.count("changed").alias("changed"))
+           .where("changed = 0").join(texts, "line", "left"))
+    # the rarest line names the document, as others may be shared within a part of the host
+    named = (own.groupBy("row_id").agg(F.sum("words").alias("own"), F.max("n_words").alias("n_words"),
+                                       F.min(F.struct(F.coalesce("texts", F.lit(1)).alias("texts"), "first")).alias("name"))
+             .where(F.col("own") >= LEAST_OWN * F.col("n_words")).select("row_id", F.col("name.first").alias("document")))
+    frequent = (places.join(named, "row_id", "left").select("line", "document").distinct().groupBy("line").count()
+                .where(F.col("count") > LINE_DOCUMENTS).select("line"))
+    return places.join(frequent, "line").select("row_id", "line", "words")
+
+
 def assess(docs: DataFrame) -> DataFrame:
     """Every row of ``docs`` (``doc_id``, ``text``, ``source``) with its counts and verdict.
 
@@ -105,11 +128,7 @@ def assess(docs: DataFrame) -> DataFrame:
         docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.xxhash64("source").alias("host"), s.alias("s"))
         .select("doc_id", "text_hash", "host", "s.*",
                 F.monotonically_increasing_id().alias("row_id")), "text-statistics")
-    lines = rows.select("row_id", "host", F.explode("lines").alias("l")).select(
-        "row_id", "l.document", F.xxhash64("host", "l.line").alias("line"), "l.words")
-    frequent = (lines.select("line", "document").distinct().groupBy("line").count()
-                .where(F.col("count") > LINE_DOCUMENTS).select("line"))
-    lost = lines.join(frequent, "line").groupBy("row_id").agg(
+    lost = _boilerplate(rows).groupBy("row_id").agg(
         F.sum("words").alias("boilerplate_words"), F.collect_set("line").alias("boilerplate"))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     left = F.col("n_words") - F.col("boilerplate_words")
