@@ -18,9 +18,11 @@ BLANKS = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
 #: Fewest words, and largest share (%) of words in repeated three-word windows.
 LEAST_WORDS, MOST_REPEATED = 50, 50
-#: Documents of a host that may share a line, and the least share of words that must be left
-#: without the lines above that limit.
-LINE_DOCUMENTS, LEAST_LEFT = 100, 0.3
+#: Share of a host's texts that may have a line, but so many documents at least, and the least share
+#: of words that must be left without the lines above that limit.
+LINE_SHARE, LINE_DOCUMENTS, LEAST_LEFT = 0.01, 100, 0.3
+#: Fewest words with letters of a line that is taken out: shorter ones recur in texts by themselves.
+LINE_WORDS = 6
 WINDOW = 3
 #: Least share of a text's words in lines of its own that makes it a document besides its near copies,
 #: and the window hashes of a line by which a changed line is known again.
@@ -51,30 +53,35 @@ def repeated_words(windows: Column) -> Column:
 
 
 def _with_windows(lines: Column, windows: Column) -> Column:
-    """Adds to each line (``line``, ``words``) the smallest hashes of its windows (``least``)."""
-    line = "array<struct<line:bigint,words:int,least:array<bigint>>>"
+    """Adds to each line (``line``, ``words``, ``long``) the smallest hashes of its windows (``least``)."""
+    line = "array<struct<line:bigint,words:int,long:boolean,least:array<bigint>>>"
 
     def step(done: Column, x: Column) -> Column:
         own = F.slice(F.sort_array(F.slice(windows, done["at"] + 1, F.greatest(x["words"] - WINDOW + 1, F.lit(0)))), 1, LINE_WINDOWS)
         return F.struct((done["at"] + x["words"]).alias("at"), F.array_append(done["lines"], F.struct(
-            x["line"].alias("line"), x["words"].alias("words"),
+            x["line"].alias("line"), x["words"].alias("words"), x["long"].alias("long"),
             F.when(x["words"] < WINDOW, F.array(x["line"])).otherwise(own).alias("least"))).alias("lines"))
 
     start = F.struct(F.lit(0).alias("at"), F.array().cast(line).alias("lines"))
     return F.aggregate(lines, start, step, lambda done: done["lines"])
 
 
+def _plain(line: Column) -> Column:
+    """A line in lower case, with blanks, punctuation and digits as one blank."""
+    return F.regexp_replace(F.lower(line), r"[\s\p{Punct}\d]+", " ")
+
+
 def _line_hash(line: Column) -> Column:
-    """Hash of a line in lower case, with blanks, punctuation and digits as one blank."""
-    return F.xxhash64(F.regexp_replace(F.lower(line), r"[\s\p{Punct}\d]+", " "))
+    return F.xxhash64(_plain(line))
 
 
 def _statistics(text: Column) -> Column:
-    """Struct of a text's counts and its lines (hash, words, smallest window hashes)."""
+    """Struct of a text's counts and its lines (hash, words, whether long, smallest window hashes)."""
     words = F.array_remove(F.split(text, BLANKS), "")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
+    long = lambda line: F.size(F.filter(F.split(_plain(line), " "), lambda w: w.rlike(r"\p{L}"))) >= LINE_WORDS
     hashed = lambda line: F.struct(_line_hash(line).alias("line"),
-                                   F.size(F.array_remove(F.split(line, BLANKS), "")).alias("words"))
+                                   F.size(F.array_remove(F.split(line, BLANKS), "")).alias("words"), long(line).alias("long"))
 
     def of_words(w: Column) -> Column:
         windows = F.when(F.size(w) >= WINDOW, F.transform(
@@ -93,11 +100,13 @@ def _statistics(text: Column) -> Column:
 def _boilerplate(rows: DataFrame) -> DataFrame:
     """Places (``row_id``, ``line``, ``words``) of the lines in more documents than the limit."""
     lines = rows.select("row_id", "host", "text_hash", "n_words", F.explode("lines").alias("l")).select(
-        "row_id", "host", "text_hash", "n_words", F.xxhash64("host", "l.line").alias("line"), "l.words", "l.least")
-    texts = stored(lines.select("line", "text_hash").distinct().groupBy("line").agg(F.count("*").alias("texts"))
+        "row_id", "host", "text_hash", "n_words", F.xxhash64("host", "l.line").alias("line"), "l.words", "l.long", "l.least")
+    limits = rows.select("host", "text_hash").distinct().groupBy("host").agg(
+        F.greatest(F.lit(LINE_DOCUMENTS), LINE_SHARE * F.count("*")).alias("limit"))
+    texts = stored(lines.select("host", "line", "text_hash").distinct().groupBy("host", "line").agg(F.count("*").alias("texts"))
                    .where("texts > 1"), "line-texts")
-    common = stored(texts.where(F.col("texts") > LINE_DOCUMENTS).select("line"), "common-lines")
-    places = stored(lines.join(common, "line").select("row_id", "host", "line", "words", "least"), "common-places")
+    common = stored(texts.join(limits, "host").where("texts > limit").select("line", "limit"), "common-lines")
+    places = stored(lines.join(common, "line").select("row_id", "host", "line", "words", "long", "least", "limit"), "common-places")
     known = stored(places.select("host", F.explode("least").alias("window")).distinct(), "common-windows")
     others = (lines.join(places.select("row_id").distinct(), "row_id", "left_semi").join(common, "line", "left_anti")
               .select("row_id", "host", "line", "words", "n_words", F.col("least")[0].alias("first"), F.explode("least").alias("window")))
@@ -105,13 +114,13 @@ def _boilerplate(rows: DataFrame) -> DataFrame:
     own = (others.join(known.withColumn("changed", F.lit(1)), ["host", "window"], "left")
            .groupBy("row_id", "line").agg(F.max("words").alias("words"), F.max("n_words").alias("n_words"),
                                           F.min("first").alias("first"), F.count("changed").alias("changed"))
-           .where("changed = 0").join(texts, "line", "left"))
+           .where("changed = 0").join(texts.select("line", "texts"), "line", "left"))
     # the rarest line names the document, as others may be shared within a part of the host
     named = (own.groupBy("row_id").agg(F.sum("words").alias("own"), F.max("n_words").alias("n_words"),
                                        F.min(F.struct(F.coalesce("texts", F.lit(1)).alias("texts"), "first")).alias("name"))
              .where(F.col("own") >= LEAST_OWN * F.col("n_words")).select("row_id", F.col("name.first").alias("document")))
-    frequent = (places.join(named, "row_id", "left").select("line", "document").distinct().groupBy("line").count()
-                .where(F.col("count") > LINE_DOCUMENTS).select("line"))
+    frequent = (places.where("long").join(named, "row_id", "left").select("line", "limit", "document").distinct()
+                .groupBy("line", "limit").count().where("count > limit").select("line"))
     return places.join(frequent, "line").select("row_id", "line", "words")
 
 
