@@ -38,7 +38,8 @@ def train(samples: DataFrame) -> list[float]:
 
     Pairs are counted with Spark and half a count is added to each; the result has
     ``len(SYMBOLS) ** 2`` values, the second symbol running faster. Nulls and other characters are
-    passed over; without samples all ratios are 0.
+    passed over; without samples all ratios are 0. So are those of pairs whose first symbol one class
+    never has there, as with the hyphens of a dashed rule: nothing is known of what follows it.
     """
     pair = F.explode(F.transform(F.sequence(F.lit(1), F.greatest(F.length("text") - 1, F.lit(1))),
                                  lambda i: F.col("text").substr(i, F.lit(2))))
@@ -48,7 +49,7 @@ def train(samples: DataFrame) -> list[float]:
              .where(F.col("pair").rlike("^[A-Za-z0-9+/_=-]{2}$")).groupBy("random", "pair").count())
     for row in pairs.collect():  # at most two rows for each pair of symbols
         counts[row["random"]][at[row["pair"][0]]][at[row["pair"][1]]] += row["count"]
-    return [math.log(r / sum(rs)) - math.log(o / sum(os))
+    return [math.log(r / sum(rs)) - math.log(o / sum(os)) if min(sum(rs), sum(os)) > 0.5 * n else 0.0
             for rs, os in zip(counts[True], counts[False]) for r, o in zip(rs, os)]
 
 
