@@ -3,6 +3,7 @@ with the Spark result, row by row on the report's key."""
 
 from __future__ import annotations
 
+import glob
 import math
 import os
 
@@ -10,16 +11,11 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("channels", "silo_readings", "feed_pages", "fan_decisions")
-
-
 def duckdb_frame(base: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(base, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    for path in glob.glob(os.path.join(base, "*.parquet")):
+        con.execute(f"CREATE VIEW {os.path.basename(path).removesuffix('.parquet')} AS SELECT * FROM read_parquet('{path}')")
     return con.execute(sql).df()
 
 
