@@ -25,7 +25,7 @@ from silokit.llm.tables import read, stored
 BETWEEN_TERMS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 MIN_DOCUMENTS, TOP_TERMS = 10, 10
 SCALE = 1_000_000_000
-SLICE_CHARS, PART_ENTRIES, STEP_PAIRS = 8 << 20, 1 << 20, 1 << 21
+SLICE_CHARS, PART_ENTRIES, STEP_PAIRS = 8 << 20, 1 << 17, 1 << 21
 
 
 def share(count, size, terms) -> Column:
@@ -51,7 +51,7 @@ def _sums(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
 
 
 def _term_counts(batches):
-    """Occurrences and documents of the terms in rows of (``lang``, ``text``, ``copies``), by source."""
+    """Occurrences and documents of the terms in rows of (``text``, ``copies``), by source."""
     for batch in batches:
         for a, b in slices(pc.binary_length(batch.column("text")).to_numpy(), SLICE_CHARS):
             part = batch.slice(a, b - a)
@@ -62,33 +62,26 @@ def _term_counts(batches):
             key, times = _sums(row * len(terms) + code, np.ones(len(code), np.int64))
             row, code = key // max(1, len(terms)), key % max(1, len(terms))
             # each term of a text stands once for every source that has the text
-            copies = part.column("copies")
-            held = copies.value_lengths().to_numpy().astype(np.int64)
-            source, number = (copies.flatten().field(f) for f in ("source", "n"))
-            at = gather(np.arange(len(source)), (np.cumsum(held) - held)[row], held[row])
-            code, times, number = np.repeat(code, held[row]), np.repeat(times, held[row]), number.to_numpy()[at]
-            langs = part.column("lang").dictionary_encode()
-            source = source.dictionary_encode()
-            group = np.repeat(langs.indices.to_numpy(), held).astype(np.int64) * len(source.dictionary) + source.indices.to_numpy()
-            key, n, docs = _sums(group[at] * len(terms) + code, times * number, number)
-            group, code = key // max(1, len(terms)), key % max(1, len(terms))
-            yield pa.RecordBatch.from_arrays([
-                langs.dictionary.take(pa.array(group // max(1, len(source.dictionary)))),
-                source.dictionary.take(pa.array(group % max(1, len(source.dictionary)))),
-                terms.take(pa.array(code)), pa.array(n), pa.array(docs)], names=["lang", "source", "term", "n", "docs"])
-
-
-def term_counts(docs: DataFrame) -> DataFrame:
-    """(``lang``, ``source``, ``term``, ``n``, ``docs``): how often and in how many documents of a
-    source each term stands. Equal texts of a language are cut into terms once."""
+            held = part.column("copies").value_lengths().to_numpy().astype(np.int64)
+            group, number = (part.column("copies").flatten().field(f).to_numpy() for f in ("group_id", "n"))
+            ids, group = np.unique(group, return_inverse=True)
+            at = gather(np.arange(len(group)), (np.cumsum(held) - held)[row], held[row])
+            code, times = np.repeat(code, held[row]), np.repeat(times, held[row])
+            key, n, docs = _sums(group[at] * len(terms) + code, times * number[at], number[at])
+            yield pa.RecordBatch.from_arrays([pa.array(ids[key // max(1, len(terms))]), terms.take(pa.array(key % max(1, len(terms)))),
+                                              pa.array(n), pa.array(docs)], names=["group_id", "term", "n", "docs"])
+
+
+def term_counts(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """(``group_id``, ``term``, ``n``, ``docs``): how often and in how many documents of a source each term
+    stands. Equal texts of a language are cut into terms once."""
     rows = docs.withColumn("digest", F.unhex(F.sha2("text", 256)))
-    copies = (rows.groupBy("lang", "digest", "source").agg(F.count("*").alias("n"))
-              .groupBy("lang", "digest").agg(F.collect_list(F.struct("source", "n")).alias("copies")))
+    copies = (rows.groupBy("lang", "digest", "source").agg(F.count("*").alias("n")).join(groups, ["lang", "source"])
+              .groupBy("lang", "digest").agg(F.collect_list(F.struct("group_id", "n")).alias("copies")))
     texts = rows.groupBy("lang", "digest").agg(F.any_value("text").alias("text"))
-    found = (texts.join(copies, ["lang", "digest"]).select("lang", "text", "copies")
-             .mapInArrow(_term_counts, "lang string, source string, term string, n long, docs long"))
-    return (found.where("term <> ''").groupBy("lang", "source", "term")
-            .agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")))
+    found = (texts.join(copies, ["lang", "digest"]).select("text", "copies")
+             .mapInArrow(_term_counts, "group_id long, term string, n long, docs long"))
+    return found.where("term <> ''").groupBy("group_id", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
 
 
 def _common(part: pa.Table) -> pa.Table:
@@ -136,19 +129,19 @@ def divergence(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, top: int = T
     count as documents of their own, and an empty table gives no rows.
     """
     docs = docs.select(*(F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")))
-    counts = stored(term_counts(docs), "term-counts")
-    kept = (counts.groupBy("lang", "term").agg(F.sum("n").alias("lang_n"), F.sum("docs").alias("docs"))
-            .where(F.col("docs") >= min_documents).drop("docs"))
-    held = stored(counts.join(kept, ["lang", "term"]).select("lang", "source", "term", "n", "lang_n"), "kept-terms")
+    sources = stored(docs.select("lang", "source").distinct().withColumn("group_id", F.monotonically_increasing_id()), "sources")
+    whole = Window.partitionBy("lang", "term")
+    held = (term_counts(docs, sources).join(sources, "group_id")
+            .select("lang", "source", "group_id", "term", "n", F.sum("n").over(whole).alias("lang_n"), F.sum("docs").over(whole).alias("docs")))
+    held = stored(held.where(F.col("docs") >= min_documents).drop("docs"), "kept-terms")
     langs = (held.groupBy("lang", "term").agg(F.any_value("lang_n").alias("lang_n"))
              .groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_n").alias("lang_size")))
-    sizes = held.groupBy("lang", "source").agg(F.sum("n").alias("size"))
-    groups = (docs.select("lang", "source").distinct().join(sizes, ["lang", "source"], "left").join(langs, "lang", "left")
+    sizes = held.groupBy("group_id").agg(F.sum("n").alias("size"))
+    groups = (sources.join(sizes, "group_id", "left").join(langs, "lang", "left")
               .fillna(0, ["size", "terms", "lang_size"]))
     # a language without terms has no shares; its sources do not differ
-    groups = stored(groups.withColumn("p_none", F.when(F.col("terms") > 0, share(0, "size", F.greatest("terms", F.lit(1)))).otherwise(1))
-                    .withColumn("group_id", F.monotonically_increasing_id()), "sources")
-    entries = stored(held.join(groups, ["lang", "source"])
+    groups = stored(groups.withColumn("p_none", F.when(F.col("terms") > 0, share(0, "size", F.greatest("terms", F.lit(1)))).otherwise(1)), "shares-of-none")
+    entries = stored(held.join(groups.drop("lang", "source"), "group_id")
                      .select("lang", "source", "term", "group_id", "p_none", share("n", "size", "terms").alias("p"),
                              share("lang_n", "lang_size", "terms").alias("q")), "shares")
     pairs = _pair_values(entries, groups).select(
