@@ -54,12 +54,16 @@ def block_rows(df: DataFrame) -> int:
     return _setting(df, BLOCK_ROWS_CONF, DEFAULT_ROWS)
 
 
+def slice_micros(df: DataFrame) -> int:
+    """Microseconds of a time slice in this session."""
+    return _setting(df, SLICE_SECONDS_CONF, DEFAULT_SLICE_SECONDS) * 1_000_000
+
+
 def segment(df: DataFrame, ts: str = "ts") -> DataFrame:
     """Add ``_seg``, the number of the time slice that holds the row."""
     if SEG in df.columns:
         return df
-    micros = _setting(df, SLICE_SECONDS_CONF, DEFAULT_SLICE_SECONDS) * 1_000_000
-    number = F.floor(F.unix_micros(F.col(ts)) / micros).cast("long")
+    number = F.floor(F.unix_micros(F.col(ts)) / slice_micros(df)).cast("long")
     return df.withColumn(SEG, F.coalesce(number, F.lit(BEFORE_ALL)))
 
 

@@ -39,6 +39,17 @@ def run_stamp() -> str:
     return now.strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:8]
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written once as Parquet to a new folder in the shared one, and read back.
+
+    Later steps read the columns they need instead of computing ``df`` again, and survive lost
+    executors. ``checkpoint()`` would compute the last stage twice.
+    """
+    path = f"{shared_dir(df.sparkSession)}/stored/{run_stamp()}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_snapshot(df: DataFrame, folder: str, name: str = "readings", stamp: str | None = None) -> str:
     """Write ``df`` as headered CSV to ``<folder>/<name>_<stamp>`` and return that path."""
     path = f"{folder.rstrip('/')}/{name}_{stamp or run_stamp()}"
