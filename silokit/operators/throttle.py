@@ -32,7 +32,7 @@ from silokit.operators import series
 from silokit.sources.snapshot import stored
 
 _US = "_us"
-GROUP_ROWS = 500_000
+GROUP_ROWS = 100_000
 
 
 class Slices:
