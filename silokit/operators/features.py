@@ -82,6 +82,12 @@ def anomaly_features(df: DataFrame, sensors: Sequence[str] = C.SENSORS, key: str
     With ``keep_block`` the result keeps ``_blk`` for ``series.join_per_key``.
     """
     ranked = series.with_position(complete_readings(df, sensors), key, order).drop(series.SEG)
+    return ranked_features(ranked, sensors, cap, floor, keep_block)
+
+
+def ranked_features(ranked: DataFrame, sensors: Sequence[str] = C.SENSORS, cap: int = C.WINDOW_CAP,
+                    floor: int = C.WINDOW_FLOOR, keep_block: bool = False) -> DataFrame:
+    """``anomaly_features`` of ``complete_readings`` that have their place ``pos``, and the channel's length ``n``."""
     ranked = ranked.withColumn("window", adaptive_window("n", cap, floor))
     rolled = _rolling(series.with_blocks(ranked, halo=cap - 1), sensors, cap)
     return series.drop_halo(rolled, keep_block=keep_block)
