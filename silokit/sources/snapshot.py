@@ -1,7 +1,8 @@
 """Headered CSV snapshots of the readings, and the shared folder jobs write their side tables to.
 
-Every snapshot goes to a new folder named by the run's time. Readers of the latest one take the
-newest folder whose writing has finished, so they always see one whole snapshot.
+Every snapshot goes to a new folder named by the run's time. When it is complete, a record in the fixed
+folder ``<name>_latest`` names it as the current one. So ``read_latest`` always opens one whole snapshot,
+also while a new one is being written, and older snapshots stay readable.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CSV_OPTIONS = {"header": "true", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "nullValue": "",
@@ -51,20 +53,19 @@ def stored(df: DataFrame) -> DataFrame:
 
 
 def write_snapshot(df: DataFrame, folder: str, name: str = "readings", stamp: str | None = None) -> str:
-    """Write ``df`` as headered CSV to ``<folder>/<name>_<stamp>`` and return that path."""
-    path = f"{folder.rstrip('/')}/{name}_{stamp or run_stamp()}"
-    df.write.options(**CSV_OPTIONS).csv(path)
-    return path
-
-
-def latest_snapshot(spark: SparkSession, folder: str, name: str = "readings") -> str:
-    """Path of the newest finished snapshot in ``folder``."""
-    finished = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}_*/_SUCCESS")
-    system = finished.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    paths = [found.getPath().getParent().toString() for found in system.globStatus(finished)]
-    if not paths:
-        raise FileNotFoundError(f"no finished snapshot of {name} in {folder}")
-    return max(paths)
+    """Write ``df`` as headered CSV to ``<folder>/<name>_<stamp>``, make it the latest one and return its path."""
+    stamp, folder = stamp or run_stamp(), folder.rstrip("/")
+    df.write.options(**CSV_OPTIONS).csv(f"{folder}/{name}_{stamp}")
+    record = df.sparkSession.createDataFrame([(stamp,)], "stamp string").coalesce(1)
+    record.write.mode("append").parquet(f"{folder}/{name}_latest")
+    return f"{folder}/{name}_{stamp}"
+
+
+def read_latest(spark: SparkSession, folder: str, name: str = "readings", schema: T.StructType = SNAPSHOT_SCHEMA) -> DataFrame:
+    """The rows of the latest complete snapshot; it stays the same one however long it is used."""
+    folder = folder.rstrip("/")
+    stamp = spark.read.schema("stamp string").parquet(f"{folder}/{name}_latest").agg(F.max("stamp")).first()[0]
+    return read_snapshot(spark, f"{folder}/{name}_{stamp}", schema)
 
 
 def read_snapshot(spark: SparkSession, path: str, schema: T.StructType = SNAPSHOT_SCHEMA) -> DataFrame:
