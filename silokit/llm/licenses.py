@@ -23,22 +23,27 @@ PHRASES = [
     ("apache license version 2", "apache-2"),
     ("cc by nc", "cc-by-nc"),
 ]
-#: Notices that also count when a few of their words differ, with their labels.
+#: Notices that also count when a few of their words differ, with their labels, and the words that must
+#: stand unchanged because they tell the licence from its relatives.
 NOTICES = [
     ("permission is hereby granted free of charge to any person obtaining a copy of this software "
-     "and associated documentation files to deal in the software without restriction", "mit"),
+     "and associated documentation files to deal in the software without restriction", "mit", ""),
     ("licensed under the apache license version 2 0 you may not use this file except in compliance "
-     "with the license", "apache-2"),
-    ("licensed under the gnu general public license version 3", "gpl-3"),
-    ("you can redistribute it and or modify it under the terms of the gnu general public license as "
-     "published by the free software foundation", "gpl"),
+     "with the license", "apache-2", "apache license version 2"),
+    *((f"licensed under the gnu {kind}general public license version {version}", f"{label}-{version}",
+       f"gnu {kind}general public license version {version}")
+      for kind, label, versions in [("", "gpl", "23"), ("lesser ", "lgpl", "23"), ("affero ", "agpl", "3")] for version in versions),
+    *((f"you can redistribute it and or modify it under the terms of the gnu {kind}general public license as "
+       "published by the free software foundation", label, f"gnu {kind}general public license")
+      for kind, label in [("", "gpl"), ("lesser ", "lgpl"), ("affero ", "agpl")]),
     ("redistribution and use in source and binary forms with or without modification are permitted "
-     "provided that the following conditions are met", "bsd"),
-    ("this source code form is subject to the terms of the mozilla public license v 2 0", "mpl-2"),
+     "provided that the following conditions are met", "bsd", ""),
+    ("this source code form is subject to the terms of the mozilla public license v 2 0", "mpl-2", "mozilla public license v 2"),
     ("permission to use copy modify and or distribute this software for any purpose with or without "
-     "fee is hereby granted", "isc"),
-    ("licensed under a creative commons attribution noncommercial 4 0 international license", "cc-by-nc"),
-    ("licensed under a creative commons attribution 4 0 international license", "cc-by"),
+     "fee is hereby granted", "isc", ""),
+    *((f"licensed under a creative commons attribution {terms}4 0 international license", f"cc-by{label}", f"commons attribution {terms}4 0")
+      for terms, label in [("", ""), ("noncommercial ", "-nc"), ("sharealike ", "-sa"), ("noderivatives ", "-nd"),
+                           ("noncommercial sharealike ", "-nc-sa"), ("noncommercial noderivatives ", "-nc-nd")]),
 ]
 GRAM = 3
 #: How far neighbouring matches' diagonals may lie apart, and the least share of a notice's grams.
@@ -52,12 +57,15 @@ def _grams(w: Column) -> Column:
 
 
 def phrase_grams(spark: SparkSession) -> DataFrame:
-    """(gram, phrase, place, grams, exact, label): where each gram stands in each phrase."""
-    rows = [(i, text, label, i < len(PHRASES)) for i, (text, label) in enumerate(PHRASES + NOTICES)]
-    split = F.split("text", " ")
-    return (spark.createDataFrame(rows, "phrase int, text string, label string, exact boolean")
-            .select("phrase", "label", "exact", (F.size(split) - GRAM + 1).alias("grams"),
-                    F.posexplode(_grams(split)).alias("place", "gram")))
+    """(gram, phrase, place, grams, exact, label, fixed, n_fixed): where each gram stands in each phrase,
+    and whether it is one of the ``n_fixed`` that must be there."""
+    rows = [(i, text, label, i < len(PHRASES), must[0] if must else "") for i, (text, label, *must) in enumerate(PHRASES + NOTICES)]
+    split, must = F.split("text", " "), F.split("must", " ")
+    fixed = F.when(F.size(must) >= GRAM, _grams(must)).otherwise(F.array().cast("array<bigint>"))
+    return (spark.createDataFrame(rows, "phrase int, text string, label string, exact boolean, must string")
+            .select("phrase", "label", "exact", (F.size(split) - GRAM + 1).alias("grams"), F.size(fixed).alias("n_fixed"), fixed.alias("must"),
+                    F.posexplode(_grams(split)).alias("place", "gram"))
+            .withColumn("fixed", F.array_contains("must", F.col("gram"))).drop("must"))
 
 
 def scan(docs: DataFrame) -> DataFrame:
@@ -74,21 +82,23 @@ def scan(docs: DataFrame) -> DataFrame:
                  F.when(F.size(w) >= GRAM, _grams(w)).otherwise(F.array().cast("array<bigint>"))).alias("g")))
     rows = (docs.select("doc_id", F.xxhash64("text").alias("text_hash"), grams.alias("t"))
             .select("doc_id", "text_hash", "t.n_words", F.posexplode("t.g").alias("at", "gram")))
-    text = ["doc_id", "text_hash", "n_words"]
+    text, phrase = ["doc_id", "text_hash", "n_words"], ["phrase", "label", "grams", "n_fixed", "exact"]
     votes = (rows.join(F.broadcast(phrase_grams(docs.sparkSession)), "gram", "left")
-             .groupBy(*text, "phrase", "label", "grams", "exact",
-                      (F.col("at") - 1 - F.col("place")).alias("diagonal"))
-             .agg(F.bit_or(F.expr("shiftleft(1L, place)")).alias("places"),
+             .groupBy(*text, *phrase, (F.col("at") - 1 - F.col("place")).alias("diagonal"), F.floor(F.col("place") / 64).alias("part"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, place % 64)")).alias("places"),
+                  F.bit_or(F.expr("if(fixed, shiftleft(1L, place % 64), 0L)")).alias("fixed"),
                   F.sum(F.when(F.col("at") == 0, 1).otherwise(0)).alias("copies")))
     line = Window.partitionBy(*text, "phrase").orderBy("diagonal")
     apart = F.col("diagonal") - F.lag("diagonal").over(line) > DIAGONAL_GAP
     spans = (votes.withColumn("span", F.when(F.col("exact"), F.col("diagonal"))
                               .otherwise(F.sum(F.when(apart, 1).otherwise(0)).over(line)))
-             .groupBy(*text, "phrase", "label", "grams", "exact", "span")
-             .agg(F.bit_or("places").alias("places"), F.max("copies").alias("copies"))
-             .withColumn("share", F.bit_count("places") / F.col("grams")))
+             .groupBy(*text, *phrase, "span", "part")
+             .agg(F.bit_or("places").alias("places"), F.bit_or("fixed").alias("fixed"), F.max("copies").alias("copies"))
+             .groupBy(*text, *phrase, "span")  # 64 places of a phrase are one number
+             .agg((F.sum(F.bit_count("places")) / F.col("grams")).alias("share"), F.sum(F.bit_count("fixed")).alias("fixed"),
+                  F.max("copies").alias("copies")))
     base = F.col("exact") & (F.col("share") == 1)
-    found = base | (~F.col("exact") & (F.col("share") >= LEAST_SHARE))
+    found = base | (~F.col("exact") & (F.col("share") >= LEAST_SHARE) & (F.col("fixed") == F.col("n_fixed")))
     joined = lambda hit: F.array_join(F.sort_array(F.collect_set(F.when(hit, F.col("label")))), ",")
     return (spans.groupBy(*text)
             .agg(F.max("copies").alias("copies"), F.count(F.when(base, 1)).alias("n_base"),

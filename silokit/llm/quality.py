@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from silokit.llm.tables import let, read, stored
+from silokit.llm.tables import let, part, read, running_totals, stored
 
 BLANKS = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
@@ -54,16 +54,13 @@ def repeated_words(windows: Column) -> Column:
 
 def _with_windows(lines: Column, windows: Column) -> Column:
     """Adds to each line (``line``, ``words``, ``long``) the smallest hashes of its windows (``least``)."""
-    line = "array<struct<line:bigint,words:int,long:boolean,least:array<bigint>>>"
-
-    def step(done: Column, x: Column) -> Column:
-        own = F.slice(F.sort_array(F.slice(windows, done["at"] + 1, F.greatest(x["words"] - WINDOW + 1, F.lit(0)))), 1, LINE_WINDOWS)
-        return F.struct((done["at"] + x["words"]).alias("at"), F.array_append(done["lines"], F.struct(
-            x["line"].alias("line"), x["words"].alias("words"), x["long"].alias("long"),
-            F.when(x["words"] < WINDOW, F.array(x["line"])).otherwise(own).alias("least"))).alias("lines"))
-
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(line).alias("lines"))
-    return F.aggregate(lines, start, step, lambda done: done["lines"])
+    def of_ends(ends: Column) -> Column:
+        def least(x: Column, k: Column) -> Column:
+            own = part(windows, F.get(ends, k) - x["words"], F.get(ends, k) - WINDOW + 1)
+            return F.when(x["words"] < WINDOW, F.array(x["line"])).otherwise(F.slice(F.sort_array(own), 1, LINE_WINDOWS))
+        return F.transform(lines, lambda x, k: F.struct(x["line"].alias("line"), x["words"].alias("words"), x["long"].alias("long"),
+                                                        least(x, k).alias("least")))
+    return let(running_totals(F.transform(lines, lambda x: x["words"])), of_ends)
 
 
 def _plain(line: Column) -> Column:
@@ -93,7 +90,7 @@ def _statistics(text: Column) -> Column:
             F.regexp_count(text, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
             (F.size(ls) - F.size(F.array_distinct(ls))).cast("long").alias("n_dup_lines"),
             repeated_words(h).alias("n_repeat_words"),
-            _with_windows(F.transform(ls, hashed), h).alias("lines"))))
+            let(F.transform(ls, hashed), lambda rows: _with_windows(rows, h)).alias("lines"))))
     return let(words, of_words)
 
 

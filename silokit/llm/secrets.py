@@ -14,7 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from silokit.llm.tables import let, read
+from silokit.llm.tables import let, read, running_totals
 
 ASSIGNED = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 #: Kind, pattern and least length of the match, or of its second group, in order of precedence.
@@ -30,6 +30,8 @@ SYMBOLS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 MARGIN = 8.0
 #: Random strings made for training, and documents whose words are the ordinary ones.
 TRAINING_STRINGS, TRAINING_DOCUMENTS = 20_000, 200
+#: Possessive, as a loop that can be taken back needs stack for every part of a long chain of words.
+WORD = r"\b[A-Za-z]++(?:[_-][A-Za-z]++)*+[0-9]{0,3}+\b"
 MASK = "[secret]"
 
 
@@ -41,8 +43,8 @@ def train(samples: DataFrame) -> list[float]:
     passed over; without samples all ratios are 0. So are those of pairs whose first symbol one class
     never has there, as with the hyphens of a dashed rule: nothing is known of what follows it.
     """
-    pair = F.explode(F.transform(F.sequence(F.lit(1), F.greatest(F.length("text") - 1, F.lit(1))),
-                                 lambda i: F.col("text").substr(i, F.lit(2))))
+    pair = F.explode(let(F.split("text", ""), lambda c: F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size(c) - 1, F.lit(1))), lambda i: F.concat(F.get(c, i - 1), F.coalesce(F.get(c, i), F.lit(""))))))
     n, at = len(SYMBOLS), {c: i for i, c in enumerate(SYMBOLS)}
     counts = {True: [[0.5] * n for _ in SYMBOLS], False: [[0.5] * n for _ in SYMBOLS]}
     pairs = (samples.where("text is not null and random is not null").select("random", pair.alias("pair"))
@@ -68,23 +70,17 @@ def _spans(text: Column, kind: str, pattern: str, group: int, least: int) -> Col
     The texts between the matches, from ``split``, give the places that the matches alone lack.
     """
     rank = [k for k, *_ in PATTERNS + [CANDIDATE]].index(kind)
-    parts = F.arrays_zip(F.transform(F.split(text, pattern, -1), F.length).alias("gap"),
-                         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("text"),
-                         F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"))
     span = "struct<start:int,rank:int,end:int,kind:string,text:string>"
 
-    def step(done, part):
-        start = done["at"] + part["gap"]
-        end = start + F.length(part["text"])
-        keep = F.length(part["value"]) >= least
-        one = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"),
-                       F.lit(kind).alias("kind"), part["text"].alias("text"))
-        return F.struct(end.alias("at"),
-                        F.when(keep, F.array_append(done["found"], one)).otherwise(done["found"]).alias("found"))
-
-    none = F.array().cast(f"array<{span}>")
-    all_spans = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("found")), step, lambda d: d["found"])
-    return F.when(text.rlike(pattern), all_spans).otherwise(none)
+    def spans(found: Column) -> Column:
+        lengths = F.transform(found, F.length)
+        gaps = F.slice(F.transform(F.split(text, pattern, -1), F.length), F.lit(1), F.size(found))
+        values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
+        parts = F.arrays_zip(found.alias("text"), values.alias("value"), running_totals(F.zip_with(gaps, lengths, lambda a, b: a + b)).alias("end"))
+        return F.transform(F.filter(parts, lambda p: F.length(p["value"]) >= least), lambda p: F.struct(
+            (p["end"] - F.length(p["text"])).cast("int").alias("start"), F.lit(rank).alias("rank"), p["end"].cast("int").alias("end"),
+            F.lit(kind).alias("kind"), p["text"].alias("text")))
+    return F.when(text.rlike(pattern), let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), spans)).otherwise(F.array().cast(f"array<{span}>"))
 
 
 def find(docs: DataFrame, model: list[float], name: str = "secrets") -> DataFrame:
@@ -112,7 +108,7 @@ def labelled_strings(docs: DataFrame) -> DataFrame:
         F.lit(True).alias("random"))
     chosen = (docs.select("doc_id").where("doc_id is not null").distinct()
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS))
-    words = F.explode(F.regexp_extract_all("text", F.lit(r"\b[A-Za-z]+([_-]?[A-Za-z]+)*[0-9]{0,3}\b"), F.lit(0)))
+    words = F.explode(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)))
     ordinary = (docs.join(F.broadcast(chosen), "doc_id", "left_semi")
                 .where(~F.col("text").rlike(ASSIGNED)).select(words.alias("text"), F.lit(False).alias("random")))
     return random.union(ordinary)

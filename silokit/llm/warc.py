@@ -113,6 +113,8 @@ def _records(stream, with_data: bool, most: int) -> Iterator[dict]:
             continue
         while chunk == 0 or size:
             data = stream.read(min(size, most))
+            if size and not data:
+                raise EOFError(f"an archive ends {size} bytes before the end of its last record")
             digest.update(data)
             size -= len(data)
             yield row | {"chunk": chunk, "last": not size, "data": data if with_data else b"",
