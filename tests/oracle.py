@@ -3,6 +3,7 @@ with the Spark result, row by row on the report's key."""
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import math
 import os
@@ -30,6 +31,8 @@ def _norm(v):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
         return v.to_datetime64().astype("datetime64[us]")
+    if isinstance(v, dt.date):
+        return np.datetime64(v, "us")
     if isinstance(v, np.datetime64):
         return v.astype("datetime64[us]")
     if isinstance(v, (np.integer,)):
