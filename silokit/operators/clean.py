@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from silokit import config as C
@@ -43,8 +43,15 @@ def order_readings(df: DataFrame, key: str = C.KEY, order: Sequence[str] = C.ORD
 
 def last_n(df: DataFrame, n: int = 8000, key: str = C.KEY,
            order: Sequence[str] = C.ORDER) -> DataFrame:
-    """The ``n`` last readings of every channel, with their ``position`` among the kept rows."""
-    ranked = series.with_position(df, key, order, pos="_pos", count="_n")
+    """The ``n`` last readings of every channel, with their ``position`` among the kept rows.
+
+    Counts per time slice show which of the newest slices hold them; only these are put in order.
+    """
+    sliced = series.segment(df, order[0])
+    later = Window.partitionBy(key).orderBy(F.desc(series.SEG)).rowsBetween(Window.unboundedPreceding, -1)
+    newest = (sliced.groupBy(key, series.SEG).agg(F.count("*").alias("rows"))
+              .withColumn("later", F.coalesce(F.sum("rows").over(later), F.lit(0))).where(F.col("later") < n))
+    ranked = series.with_position(sliced.join(newest.select(key, series.SEG), [key, series.SEG], "left_semi"), key, order, pos="_pos", count="_n")
     first_kept = F.greatest(F.col("_n") - n, F.lit(0))
     return (ranked.where(F.col("_pos") >= first_kept)
             .withColumn("position", F.col("_pos") - first_kept)
