@@ -52,9 +52,9 @@ class Forest:
         high = np.stack([np.searchsorted(s, h, "right") for s, h in zip(self._sorted, hashes | free)])
         return low, high
 
-    def candidates(self, queries: np.ndarray, enough: float) -> np.ndarray:
+    def candidates(self, queries: np.ndarray, enough: float, least: int) -> np.ndarray:
         """For each query (rows) which vectors lie under prefixes it shares, at least ``enough``
-        of them counted in every tree, or all vectors."""
+        of them counted in every tree and ``least`` different ones, or all vectors."""
         hashes = self.hashes(queries)
         length = np.full(len(queries), BITS)
         low, high = self._ranges(hashes, length)
@@ -62,9 +62,14 @@ class Forest:
             length = length - short
             low, high = self._ranges(hashes, length)
         found = np.zeros((len(queries), len(self.vectors)), bool)
-        for order, lows, highs in zip(self._order, low, high):
-            for q, (a, b) in enumerate(zip(lows, highs)):
-                found[q, order[a:b]] = True
+        few = np.ones(len(queries), bool)
+        while few.any():
+            for order, lows, highs in zip(self._order, low, high):
+                for q in np.flatnonzero(few):
+                    found[q, order[lows[q]:highs[q]]] = True
+            few = found.sum(axis=1) < min(least, len(self.vectors))
+            length = length - few
+            low, high = self._ranges(hashes, length)
         return found
 
 
@@ -74,7 +79,7 @@ def _nearest_in_shard(shard: pd.DataFrame, queries: pd.DataFrame, k: int, share:
     for start in range(0, len(queries), QUERY_STEP):
         part = queries.iloc[start:start + QUERY_STEP]
         own, q = part["query_id"].to_numpy(), np.stack(part["vector"].to_numpy())
-        scores = np.where(forest.candidates(q, share * len(ids)) & (own[:, None] != ids), q @ vectors.T, -np.inf)
+        scores = np.where(forest.candidates(q, share * len(ids), k + 1) & (own[:, None] != ids), q @ vectors.T, -np.inf)
         most = min(k, len(ids)) - 1
         # a matrix product may round equal vectors differently, so ties are settled row by row
         limit = -np.partition(-scores, most, axis=1)[:, most] - 1e-9 * (np.abs(q).sum(axis=1) + 1)

@@ -174,3 +174,12 @@ def test_pipeline_stages(spark, data_root):
         after = stage(spark, docs, folder)
         assert after.columns == docs.columns and 0 < after.count() <= docs.count()
     assert corpus_pipeline.run(spark, folder).agg({"length": "sum"}).first()[0] > 0
+
+
+@pytest.mark.parametrize("n", [5, 15, 21])
+def test_small_tables_give_all_neighbours(spark, n):
+    rng = np.random.default_rng(n)
+    rows = [(i, v) for i, v in enumerate(rng.normal(size=(n, 64)).tolist())]
+    vectors = spark.createDataFrame(rows, "vec_id long, vector array<double>")
+    found = neighbours.nearest(vectors, vectors.withColumnRenamed("vec_id", "query_id")).groupBy("query_id").count().collect()
+    assert [r["count"] for r in found] == [n - 1] * n
