@@ -1,17 +1,18 @@
-"""Profiles of a readings table per channel: time coverage, sensor statistics, missing values.
+"""Profiles of a readings table per channel: time coverage, sensor statistics, missing values, faults.
 
-All are aggregations keyed by channel (and sensor); Spark aggregates partially on the map side,
+Most are aggregations keyed by channel (and sensor); Spark aggregates partially on the map side,
 so a busy channel costs no more than a quiet one in the shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from silokit import config as C
+from silokit.operators import series
 
 
 def time_coverage(df: DataFrame, key: str = C.KEY) -> DataFrame:
@@ -93,3 +94,22 @@ def missing_runs(entries: DataFrame, block: int = 1 << 20) -> DataFrame:
     return pairs.where(first <= last).select(
         "channel_id", first.alias("first_missing"), last.alias("last_missing"), (last - first + 1).alias("missing"),
         F.col("before.ts").alias("from_ts"), F.col("here.ts").alias("to_ts"))
+
+
+def sensor_faults(df: DataFrame, ranges: Mapping[str, tuple[float, float]] = C.RANGES,
+                  repairable: int = C.INTERPOLATE_LIMIT) -> DataFrame:
+    """Runs of more than ``repairable`` readings in which a sensor gave no value or an impossible one.
+
+    One row per channel, sensor and run; ``end_ts`` is the time of the next good reading, null while
+    the fault lasts, and ``missing`` counts the readings without a value.
+    """
+    good = {s: F.coalesce(F.col(s).between(*ranges[s]), F.lit(False)) for s in C.SENSORS}
+    runs = series.scan(df, following={f"_end_{s}": F.when(g, F.col("ts")) for s, g in good.items()},
+                       totals={f"_run_{s}": F.when(g, 1) for s, g in good.items()})
+    bad = [F.when(~g, F.struct(F.lit(s).alias("sensor"), F.col(f"_run_{s}").alias("run"), F.col(f"_end_{s}").alias("end_ts"),
+                               F.col(s).isNull().alias("missing"))) for s, g in good.items()]
+    return (runs.select("channel_id", "entry_id", "ts", F.explode(F.array_compact(F.array(*bad))).alias("f"))
+            .groupBy("channel_id", "f.sensor", "f.run").agg(
+                F.min_by("entry_id", F.struct("ts", "entry_id")).alias("first_entry_id"), F.min("ts").alias("start_ts"),
+                F.min("f.end_ts").alias("end_ts"), F.count("*").alias("readings"), F.count_if("f.missing").alias("missing"))
+            .where(F.col("readings") > repairable).drop("run"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from silokit import config as C
 from silokit.operators import anomaly, clean, features, forecast, series
 from silokit.plans.telemetry import INTERPOLATED_SQL, READINGS_SQL
+from silokit.sources import snapshot
 from silokit.sources.readings import read_readings
 
 KEYS = ["channel_id", "entry_id", "ts"]
@@ -175,6 +176,38 @@ FROM w GROUP BY channel_id, s
 """
 
 
+def spoilage_warning_check(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """What the early spoilage warnings were worth: alarms announced or missed, and warnings that came to nothing.
+
+    Writes the verdicts (``verdicts``) and the fleet's count of each outcome (``outcomes``) under ``out``.
+    """
+    out = out or f"{snapshot.shared_dir(spark)}/spoilage_check_{snapshot.run_stamp()}"
+    anomaly.judged_warnings(read_readings(spark, base)).write.parquet(f"{out}/verdicts")
+    verdicts = spark.read.parquet(f"{out}/verdicts")
+    verdicts.groupBy("outcome").agg(F.count("*").alias("events")).write.parquet(f"{out}/outcomes")
+    return verdicts
+
+
+SPOILAGE_WARNING_CHECK_SQL = f"""
+WITH hot AS (SELECT DISTINCT channel_id, CAST(ts AS TIMESTAMP) AS ts FROM ({READINGS_SQL}) r WHERE gas_value > 90),
+alarm AS (
+  SELECT * FROM hot h WHERE NOT EXISTS (
+    SELECT 1 FROM hot p WHERE p.channel_id = h.channel_id AND p.ts < h.ts AND p.ts >= h.ts - INTERVAL 2 HOUR)),
+warning AS (
+  SELECT w.channel_id, w.start_ts, w.start_ts + INTERVAL 20 MINUTE AS given, min(a.ts) AS alarm
+  FROM ({FERMENTATION_WATCH_SQL}) w LEFT JOIN alarm a ON a.channel_id = w.channel_id
+    AND a.ts BETWEEN w.start_ts + INTERVAL 20 MINUTE AND w.start_ts + INTERVAL 20 MINUTE + INTERVAL 48 HOUR
+  GROUP BY ALL)
+SELECT a.channel_id, a.ts, CASE WHEN min(w.given) IS NULL THEN 'missed' ELSE 'warned' END AS outcome,
+  (epoch_us(a.ts) - epoch_us(min(w.given))) / 3.6e9 AS lead_hours
+FROM alarm a LEFT JOIN warning w ON w.channel_id = a.channel_id AND w.alarm = a.ts GROUP BY a.channel_id, a.ts
+UNION ALL
+SELECT w.channel_id, w.start_ts, CASE WHEN e.last < w.given + INTERVAL 48 HOUR THEN 'open' ELSE 'false_alarm' END, NULL
+FROM warning w JOIN (SELECT channel_id, max(CAST(ts AS TIMESTAMP)) AS last FROM silo_readings GROUP BY ALL) e
+  ON e.channel_id = w.channel_id WHERE w.alarm IS NULL
+"""
+
+
 # Sequence-model inputs -------------------------------------------------------------------------
 
 def _model_rows(spark, base):

@@ -365,6 +365,27 @@ WHERE r.status <> 'SAFE' GROUP BY r.channel_id, r.run
 """
 
 
+def sensor_fault_log(spark: SparkSession, base: str) -> DataFrame:
+    """Failing sensors for maintenance: stretches of bad values too long for gap filling to repair."""
+    return profile.sensor_faults(read_readings(spark, base))
+
+
+def _faults_sql(sensor: str, low: float, high: float) -> str:
+    return f"""
+SELECT channel_id, '{sensor}' AS sensor, first(entry_id ORDER BY ts, entry_id) AS first_entry_id, min(ts) AS start_ts,
+  max(next_ts) FILTER (WHERE next_good) AS end_ts, count(*) AS readings, count(*) - count({sensor}) AS missing
+FROM (
+  SELECT *, lead(ts) OVER w AS next_ts, lead(good) OVER w AS next_good, count(*) FILTER (WHERE good) OVER w AS run
+  FROM (SELECT *, coalesce({sensor} BETWEEN {low} AND {high}, false) AS good FROM ({READINGS_SQL}) r) g
+  WINDOW w AS (PARTITION BY channel_id ORDER BY ts, entry_id))
+WHERE NOT good GROUP BY channel_id, run HAVING count(*) > 5
+"""
+
+
+SENSOR_FAULT_LOG_SQL = " UNION ALL ".join([
+    _faults_sql("temperature", 0, 60), _faults_sql("humidity", 0, 100), _faults_sql("gas_value", 0, 1023)])
+
+
 def throttle_uploads(spark: SparkSession, base: str) -> DataFrame:
     """Readings uploaded under the 20-second upload throttle."""
     return alerts.throttle_uploads(read_readings(spark, base)).select(

@@ -10,7 +10,7 @@ import datetime as dt
 
 import pytest
 
-from silokit.operators import alerts, clean
+from silokit.operators import alerts, clean, profile
 
 T0 = dt.datetime(2026, 2, 1)
 
@@ -124,3 +124,10 @@ def test_instants_need_a_full_date_and_time(spark):
     text = ["2026-02-01T05:30:00+05:30", "2026-02-01T00:00:00Z", "2026-02-01T00:00:00", "12:30:00", "2026", "2026-02-01", "2026-13-01T00:00:00Z", None]
     got = [r[0] for r in spark.createDataFrame([(t,) for t in text], "t string").select(F.unix_seconds(iso_instant("t"))).collect()]
     assert got == [1769904000] * 3 + [None] * 5
+
+
+def test_sensor_faults(spark, layout):
+    good_again = [50.0, *[None] * 6, 101.0, 48.0, *[None] * 5, 48.0, *[-1.0] * 6]
+    got = profile.sensor_faults(series_of(spark, good_again)).orderBy("first_entry_id").collect()
+    assert [(r.sensor, r.first_entry_id, r.readings, r.missing) for r in got] == [("humidity", 1, 7, 6), ("humidity", 15, 6, 0)]
+    assert [r.end_ts for r in got] == [T0 + dt.timedelta(seconds=160), None]

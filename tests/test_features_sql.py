@@ -30,6 +30,7 @@ CASES = [
     (P.forecast_errors, P.FORECAST_ERRORS_SQL, ["channel_id", "metric"]),
     (P.mold_risk, P.MOLD_RISK_SQL, ["channel_id"]),
     (P.fermentation_watch, P.FERMENTATION_WATCH_SQL, ["channel_id", "start_ts"]),
+    (P.spoilage_warning_check, P.SPOILAGE_WARNING_CHECK_SQL, ["channel_id", "ts", "outcome"]),
 ]
 
 
@@ -69,6 +70,17 @@ def test_fermentation_worked_case(spark):
     assert minutes == [(120, 140, 2, 50.0, 61.0), (240, 240, 1, 60.0, 70.0)]
 
 
+def test_spoilage_warnings_worked_case(spark):
+    t0 = dt.datetime(2026, 2, 1)
+    quiet, creeping = [(0, 50.0), (120, 60.0)], [(0, 50.0), (120, 60.0), (140 + 48 * 60, 95.0)]
+    cases = {1: quiet, 2: creeping, 3: [*creeping[:2], (141 + 48 * 60, 95.0)], 4: [(0, 95.0), (120, 95.0), (241, 95.0)]}
+    rows = [(c, t0 + dt.timedelta(minutes=m), 20.0 + m / 100, 60.0 - m / 100, g) for c, bins in cases.items() for m, g in bins]
+    df = spark.createDataFrame(rows, "channel_id long, ts timestamp, temperature double, humidity double, gas_value double")
+    got = sorted((r.channel_id, int((r.ts - t0).total_seconds()) // 60, r.outcome, r.lead_hours) for r in anomaly.judged_warnings(df).collect())
+    assert got == [(1, 120, "open", None), (2, 140 + 48 * 60, "warned", 48.0), (3, 120, "false_alarm", None),
+                   (3, 141 + 48 * 60, "missed", None), (4, 0, "missed", None), (4, 241, "missed", None)]
+
+
 def test_category_worked_cases(spark):
     df = spark.createDataFrame(
         [(55.0, 6.0, 51.0, 0.0, 0.0, 0.0, 1), (54.0, -20.0, 51.0, 0.0, 0.0, 0.0, 1)],

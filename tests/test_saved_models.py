@@ -52,6 +52,22 @@ def test_anomaly_job_leaves_a_model_that_scores(spark, base, tmp_path):
     assert read("category_counts").agg(F.sum("anomalies")).first()[0] == flagged.count()
 
 
+def test_only_models_that_no_longer_fit_are_trained_again(spark, tmp_path):
+    base = _archive(spark, tmp_path / "archive", lambda channel, humidity: humidity + 60 * (channel == 2))
+    folder = str(tmp_path / "models")
+    rows = {r.channel_id: r for r in M.retrain_drifted_models(spark, base, folder).collect()}
+    assert set(rows) == {0, 1, 2} and rows[2].retrained and not rows[0].retrained
+    for r in rows.values():
+        assert r.retrained == (r.flagged_pct > 10) and r.flagged_pct == pytest.approx(100 * r.flagged / r.scored)
+        assert r.flagged_after <= 0.05 * 720 + 1 if r.retrained else r.flagged_after == r.flagged
+    versions = {r.channel_id: r["count"] for r in spark.read.parquet(f"{folder}/since").groupBy("channel_id").count().collect()}
+    assert versions == {c: 1 + r.retrained for c, r in rows.items()}
+    trees = M.current_models(spark, folder)["forest"].groupBy("channel_id").count().collect()
+    assert {r["count"] for r in trees} == {200} and len(trees) == 3
+    again = M.refresh_models(read_readings(spark, base), folder).collect()
+    assert not any(r.retrained for r in again) and {r.channel_id for r in again} == {c for c, r in rows.items() if not r.retrained}
+
+
 def test_forecast_job_leaves_models_that_forecast(spark, base, tmp_path):
     out = str(tmp_path / "job")
     M.forecast_job(spark, base, out)

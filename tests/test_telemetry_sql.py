@@ -28,6 +28,7 @@ CASES = [
     (T.fleet_status_counts, T.FLEET_STATUS_COUNTS_SQL, ["channel_id", "status"]),
     (T.latest_status, T.LATEST_STATUS_SQL, ["channel_id"]),
     (T.incident_log, T.INCIDENT_LOG_SQL, ["channel_id", "first_entry_id"]),
+    (T.sensor_fault_log, T.SENSOR_FAULT_LOG_SQL, ["channel_id", "sensor", "first_entry_id"]),
     (T.encode_upload, T.ENCODE_UPLOAD_SQL, ["channel_id", "entry_id"]),
 ]
 
