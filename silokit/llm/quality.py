@@ -20,7 +20,7 @@ SYMBOLS = r"[#*$%&|<>]"
 LEAST_WORDS, MOST_REPEATED = 50, 50
 #: Share of a host's texts that may have a line, but so many documents at least, and the least share
 #: of words that must be left without the lines above that limit.
-LINE_SHARE, LINE_DOCUMENTS, LEAST_LEFT = 0.01, 100, 0.3
+LINE_SHARE, LINE_DOCUMENTS, LEAST_LEFT = 0.01, 20, 0.3
 #: Fewest words with letters of a line that is taken out: shorter ones recur in texts by themselves.
 LINE_WORDS = 6
 WINDOW = 3
