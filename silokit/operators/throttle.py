@@ -14,7 +14,8 @@ slices, depend on the previous decision. These rows are scanned in parallel:
 3. Mark the sends of every slice from its chosen start.
 
 Steps 1 and 3 are pandas functions that take many slices at once, up to about GROUP_ROWS rows; step 2
-sees a few numbers per slice.
+sees a few numbers per slice. A slice with more than SLICE_ROWS rows is cut into shorter ones for this, so the
+rows of a task do not grow with how often a channel reports.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ from silokit.sources.snapshot import stored
 
 _US = "_us"
 GROUP_ROWS = 100_000
+SLICE_ROWS = 20_000
 
 
 class Slices:
@@ -109,6 +111,18 @@ def _mark(gap: int, key: str, columns: Sequence[str]):
     return run
 
 
+def _short_slices(rows: DataFrame, key: str, ts: str, slice_rows: int) -> DataFrame:
+    """Rows with their time ``_us``, and the begin and length of their slice, ``_begin`` and ``_span``, in microseconds.
+
+    Slices of ``series.segment`` with more than ``slice_rows`` rows are cut into equal spans of time."""
+    length, whole = series.slice_micros(rows), series.segment(rows, ts)
+    begin = F.when(F.col(series.SEG) != series.BEFORE_ALL, F.col(series.SEG) * length)
+    count = F.count(F.lit(1)).over(Window.partitionBy(key, series.SEG))
+    cut = whole.withColumns({_US: F.unix_micros(F.col(ts)), "_span": F.ceil(length / F.ceil(count / slice_rows)).cast("long")})
+    own = begin + F.floor((F.col(_US) - begin) / F.col("_span")).cast("long") * F.col("_span")
+    return cut.withColumn("_begin", F.coalesce(own, F.lit(series.BEFORE_ALL)))
+
+
 def rate_limit(df: DataFrame, eligible: Column | None = None, seconds: float = C.ALERT_COOLDOWN_S,
                key: str = C.KEY, order: Sequence[str] = C.ORDER) -> DataFrame:
     """Eligible rows of ``df`` with ``sent``: true for the channel's first eligible row and for
@@ -116,17 +130,19 @@ def rate_limit(df: DataFrame, eligible: Column | None = None, seconds: float = C
     enough). Rows that are not eligible are left out."""
     gap = int(round(seconds * 1_000_000))
     rows = df if eligible is None else df.where(eligible)
-    seg = series.segment(rows, order[0]).withColumn(_US, F.unix_micros(F.col(order[0])))
-    upward = Window.partitionBy(key, series.SEG).orderBy(*order)
+    seg = _short_slices(rows, key, order[0], SLICE_ROWS)
+    # naming the whole slice too leaves rows where they are
+    upward = Window.partitionBy(key, series.SEG, "_begin").orderBy(*order)
     starts_island = F.col(_US) - F.lag(_US).over(upward) > gap
     seg = seg.withColumn("_start", F.when(starts_island, F.col(_US))).withColumn("_start", F.last("_start", True).over(upward))
-    slice_end = (F.col(series.SEG) + 1) * series.slice_micros(df)
+    slice_end = F.col("_begin") + F.col("_span")
     needs_scan = (F.col("_start").isNull() | (F.col(_US) - F.col("_start") > gap)
                   | ((F.col(_US) == F.col("_start")) & (F.col(_US) >= slice_end - gap)))
     # of rows with one time, the first in order starts the island
     first = (F.col(_US) == F.col("_start")) & F.coalesce(F.col("_before") < F.col(_US), F.lit(True))
-    seg = stored(seg.withColumn("_before", F.lag(_US).over(upward)).withColumn("sent", F.when(~needs_scan, first)))
-    columns = [c for c in seg.columns if c not in (_US, series.SEG, "_start", "_before", "sent")]
+    seg = seg.withColumn("_before", F.lag(_US).over(upward)).withColumn("sent", F.when(~needs_scan, first))
+    seg = stored(seg.drop(series.SEG, "_span", "_start", "_before").withColumnRenamed("_begin", series.SEG))
+    columns = [c for c in seg.columns if c not in (_US, series.SEG, "sent")]
     open_rows = seg.where("sent is null")
     groups = F.lit(1 + open_rows.count() // GROUP_ROWS)
     by_slice, by_key = (F.pmod(F.xxhash64(*c), groups).alias("_group") for c in ([key, series.SEG], [key]))

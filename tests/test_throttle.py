@@ -60,6 +60,15 @@ def test_random_series_across_slices(spark, small_slices, seed):
     assert sent_set(throttle.rate_limit(frame(spark, rows), None, 60)) == expect
 
 
+def test_crowded_slices_are_cut_for_pandas(spark, monkeypatch):
+    monkeypatch.setattr(throttle, "SLICE_ROWS", 100)
+    times = [7 * e for e in range(3000)]
+    rows = frame(spark, [(1, e, s) for e, s in enumerate(times)])
+    per_slice = throttle._short_slices(rows, "channel_id", "ts", 100).groupBy("_begin").count()
+    assert max(r["count"] for r in per_slice.collect()) <= 3000 * 2880 // 21000 + 1
+    assert sent_set(throttle.rate_limit(rows, None, 60)) == {(1, e) for e, ok in enumerate(brute(times, 60)) if ok}
+
+
 CASES = [
     (T.alert_cooldown, T.ALERT_COOLDOWN_SQL),
     (T.alert_notifications, T.ALERT_NOTIFICATIONS_SQL),
