@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from silokit import config as C
 from silokit.operators import forecast
 from silokit.plans.telemetry import READINGS_SQL
-from silokit.sources.readings import read_readings
+from silokit.sources.readings import read_sensors
 
 
 def resample_bins(spark: SparkSession, base: str) -> DataFrame:
     """Mean temperature and humidity per channel and 20-minute bin."""
-    return forecast.resample_mean(read_readings(spark, base)).select(
+    return forecast.resample_mean(read_sensors(spark, base, ("temperature", "humidity"))).select(
         "channel_id", "metric", "bin_start", "value", "n")
 
 
@@ -31,7 +31,7 @@ RESAMPLE_BINS_SQL = _bins_sql(READINGS_SQL)
 
 
 def _grid(spark, base):
-    return forecast.fill_grid(forecast.resample_mean(read_readings(spark, base)))
+    return forecast.fill_grid(forecast.resample_mean(read_sensors(spark, base, ("temperature", "humidity"))))
 
 
 def fill_bin_grid(spark: SparkSession, base: str) -> DataFrame:
